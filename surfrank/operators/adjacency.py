@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surfrank.functions.adjacency_grammar import format_line
+from surfrank.session import materialize
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -41,11 +42,12 @@ def global_positions(df: DataFrame, key, name: str = "place", partitions: int |
     """Add a 1-based position in the total order of ``key`` without a single-task sort.
 
     The rows are range-partitioned on ``key``; each partition numbers its own rows, and a
-    table of partition sizes (one row per partition) turns those into global positions.
+    table of partition sizes (one row per partition) turns those into global positions. The
+    range assignment is written once, so every branch sees the same partitions.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, key).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n_parts, key).withColumn("_part", F.spark_partition_id()), "positions")
     local = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(key))
     )
@@ -77,7 +79,9 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, name: str = "prior_
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(
+        df.repartitionByRange(n_parts, F.col(order_col)).withColumn("_part", F.spark_partition_id()), "prior-max"
+    )
     per_key = ranged.groupBy("_part", order_col).agg(F.max(value_col).alias("_kmax"))
     earlier = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     in_part = per_key.select("_part", order_col, F.max("_kmax").over(earlier).alias("_inpart"))

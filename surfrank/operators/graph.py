@@ -151,28 +151,35 @@ def next_in_sequence(
     into one task, so the rows are range-partitioned on the full sort key instead: a large
     group is cut across several partitions, successors are found inside each
     (partition, group) slice, and the one successor per partition boundary is patched from a
-    table of the first and last row of each partition (two rows per partition). Edges with a
+    table of the first and last row of each partition (two rows per partition). The range
+    assignment is written once so that both branches see the same partitions. Edges with a
     null end are dropped.
     """
     from pyspark.sql import Window
 
+    from surfrank.session import materialize
+
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_key = [group, *order]
-    ranged = (
-        df.select(key, *sort_key)
-        .repartitionByRange(n_parts, *[F.col(c).asc_nulls_first() for c in sort_key])
-        .withColumn("_part", F.spark_partition_id())
+    names = [f"_s{i}" for i in range(len(order) + 1)]
+    group_c, order_c = names[0], names[1:]
+    keyed = df.select(
+        F.col(key).alias("_key"), *[F.col(c).alias(n) for c, n in zip([group, *order], names)]
+    )
+    ranged = materialize(
+        keyed.repartitionByRange(n_parts, *[F.col(c).asc_nulls_first() for c in names])
+        .withColumn("_part", F.spark_partition_id()),
+        "sequence",
     )
-    w = Window.partitionBy("_part", group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    inner = ranged.select(F.col(key).alias("src"), F.lead(key).over(w).alias("dst"))
-    row = F.struct(*[F.col(c) for c in sort_key], F.col(key).alias("_key"))
+    w = Window.partitionBy("_part", group_c).orderBy(*[F.col(c).asc_nulls_first() for c in order_c])
+    inner = ranged.select(F.col("_key").alias("src"), F.lead("_key").over(w).alias("dst"))
+    row = F.struct(*[F.col(c) for c in names], F.col("_key"))
     bounds = ranged.groupBy("_part").agg(F.min(row).alias("first"), F.max(row).alias("last"))
     nxt = Window.orderBy("_part")
     boundary = (
         bounds.select("_part", "last", F.lead("first").over(nxt).alias("next_first"))
         .where(F.col("next_first").isNotNull())
-        .where(F.col("last")[group].eqNullSafe(F.col("next_first")[group]))
+        .where(F.col("last")[group_c].eqNullSafe(F.col("next_first")[group_c]))
         .select(F.col("last._key").alias("src"), F.col("next_first._key").alias("dst"))
     )
     return inner.unionByName(boundary).where(F.col("src").isNotNull() & F.col("dst").isNotNull())

@@ -60,3 +60,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def ensure_exists(path: str) -> None:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df, job: str):
+    """Write ``df`` as Parquet under a fresh work folder and return it read back.
+
+    Used where a plan reads one intermediate result in several branches and every branch
+    must see the same rows (for example a range partitioning whose sampled bounds could
+    otherwise differ between two evaluations).
+    """
+    path = f"{work_dir(df.sparkSession, job)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
