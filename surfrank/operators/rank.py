@@ -34,7 +34,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surfrank.functions.rank_update import damped_rank
 from surfrank.session import shuffle_partitions, work_dir
 
 
@@ -47,6 +46,7 @@ class RankGraph:
     edges: DataFrame  # src BIGINT, dst BIGINT, weight DOUBLE; hash-partitioned by src
     n: int
     folder: str
+    edges_view: str = ""
 
     def release(self) -> None:
         self.edges.unpersist()
@@ -74,14 +74,17 @@ def prepare_graph(
     *,
     normalize: bool = True,
     unique_vertices: bool = False,
+    simple: bool = False,
     job: str = "rank",
 ) -> RankGraph:
     """Build the static part of a ranking run.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` and is taken as a
-    multiset (pass distinct edges for a simple graph). Edges whose ``src`` is not a vertex
-    carry no rank and drop out in the first join; edges to unknown ids keep counting toward
-    ``out(src)`` and their contributions are discarded when the inflow meets the vertices.
+    multiset, or with ``simple`` as a set (repeated pairs count once; this folds the
+    de-duplication into the same shuffle). Edges whose ``src`` is not a vertex carry no
+    rank and drop out in the first join of each step; edges to unknown ids keep counting
+    toward ``out(src)`` and their contributions are discarded when the inflow meets the
+    vertices.
     """
     spark = vertices.sparkSession
     parts = shuffle_partitions(spark)
@@ -91,12 +94,16 @@ def prepare_graph(
     if not unique_vertices:
         v = v.distinct()
 
-    # One shuffle of the edges: by src. Grouping by (src, dst) and by src afterwards needs
-    # no further exchange because hashpartitioning(src) already clusters both keys.
+    # One shuffle of the edges: by src. De-duplicating (src, dst), counting multiplicities
+    # and summing out-degrees by src need no further exchange, because
+    # hashpartitioning(src) already clusters every one of those keys.
     by_src = edges.select(
         F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst")
     ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).repartition(parts, "src")
-    mult = by_src.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    if simple:
+        mult = by_src.dropDuplicates(["src", "dst"]).withColumn("m", F.lit(1).cast("bigint"))
+    else:
+        mult = by_src.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     out = mult.groupBy("src").agg(F.sum("m").alias("out_degree"))
     weight = (F.col("m") / F.col("out_degree")) if normalize else F.col("m").cast("double")
     weighted = (
@@ -104,57 +111,65 @@ def prepare_graph(
         .select("src", "dst", weight.cast("double").alias("weight"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    weighted.count()
 
-    flags = v.join(out.select(F.col("src").alias("id"), F.lit(False).alias("has_out")), "id", "left")
-    flags = flags.select("id", F.col("has_out").isNull().alias("dangling"))
+    senders = weighted.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
+    flags = v.join(senders, "id", "left").select("id", F.col("has_out").isNull().alias("dangling"))
     flags_path = f"{folder}/vertices"
     flags.write.mode("overwrite").parquet(flags_path)
     vflags = spark.read.parquet(flags_path)
     n = vflags.count()
-    weighted.count()
-    return RankGraph(spark, vflags, weighted, n, folder)
+    edges_view = f"surfrank_edges_{uuid.uuid4().hex[:12]}"
+    weighted.createOrReplaceTempView(edges_view)
+    return RankGraph(spark, vflags, weighted, n, folder, edges_view)
+
+
+STATE_SCHEMA = "id BIGINT, dangling BOOLEAN, rank DOUBLE, mass_in DOUBLE, change DOUBLE"
+
+STEP_SQL = """
+WITH st AS (SELECT id, dangling, rank FROM {state}),
+mass AS (SELECT COALESCE(SUM(rank), 0.0D) AS mass_in FROM st WHERE dangling),
+msgs AS (
+  SELECT e.dst AS id, s.rank * e.weight AS c, CAST(NULL AS INT) AS d, CAST(NULL AS DOUBLE) AS prev
+  FROM {edges} e JOIN st s ON e.src = s.id
+  UNION ALL
+  SELECT id, 0.0D AS c, CAST(dangling AS INT) AS d, rank AS prev FROM st
+),
+summed AS (
+  SELECT id, SUM(c) AS inflow, MAX(d) AS d, MAX(prev) AS prev FROM msgs GROUP BY id HAVING MAX(d) IS NOT NULL
+),
+stepped AS (
+  SELECT /*+ BROADCAST(mass) */ id, d = 1 AS dangling,
+         {alpha} / {n} + (1.0D - {alpha}) * (inflow + mass_in / {n}) AS rank, mass_in, prev
+  FROM summed CROSS JOIN mass
+)
+SELECT id, dangling, rank, mass_in, ABS(rank - prev) AS change FROM stepped
+"""
 
 
-def _step_plan(g: RankGraph, state: DataFrame, alpha: float) -> DataFrame:
+def _dlit(x: float) -> str:
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def _step_plan(g: RankGraph, state: DataFrame, alpha: float, view: str | None = None) -> DataFrame:
     """One synchronous step from ``state(id, dangling, rank)``; returns the new state.
 
     Contributions along edges and one carrier row per vertex are unioned and summed in a
     single aggregation keyed by vertex id, so the step has one shuffle of ``N`` + (partially
     aggregated) contribution rows and no extra join to bring the vertex rows back; groups
-    without a carrier row are ids that are not vertices and their rank is dropped. The
-    result also carries ``mass_in`` (the dangling mass that entered the step) and ``change``
-    (|rank' - rank|) so that traces and stopping rules need no extra join.
+    without a carrier row are ids that are not vertices and their rank is dropped. ``D`` is
+    a one-row aggregate joined with a broadcast hint. The result also carries ``mass_in``
+    (the dangling mass that entered the step) and ``change`` (|rank' - rank|) so that traces
+    and stopping rules need no extra join.
+
+    The step is one SQL statement over two session-scoped views, which Spark analyses in
+    one pass; the loop pays that cost once per step, independent of the data size.
     """
-    n = g.n
-    state = state.select("id", "dangling", "rank")
-    mass = (
-        state.where(F.col("dangling"))
-        .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass_in"))
-    )
-    contribs = g.edges.join(state.select(F.col("id").alias("src"), "rank"), "src").select(
-        F.col("dst").alias("id"),
-        (F.col("rank") * F.col("weight")).alias("c"),
-        F.lit(None).cast("int").alias("d"),
-        F.lit(None).cast("double").alias("prev"),
-    )
-    carriers = state.select(
-        "id", F.lit(0.0).alias("c"), F.col("dangling").cast("int").alias("d"), F.col("rank").alias("prev")
-    )
-    summed = (
-        contribs.unionByName(carriers)
-        .groupBy("id")
-        .agg(F.sum("c").alias("inflow"), F.max("d").alias("d"), F.max("prev").alias("prev"))
-        .where(F.col("d").isNotNull())
-    )
-    joined = summed.crossJoin(F.broadcast(mass))
-    new_rank = damped_rank(F.col("inflow"), F.col("mass_in"), n, alpha)
-    return joined.select(
-        "id",
-        (F.col("d") == 1).alias("dangling"),
-        new_rank.alias("rank"),
-        "mass_in",
-        F.abs(new_rank - F.col("prev")).alias("change"),
-    )
+    spark = g.spark
+    state_view = view or f"surfrank_state_{uuid.uuid4().hex[:12]}"
+    state.createOrReplaceTempView(state_view)
+    sql = STEP_SQL.format(state=state_view, edges=g.edges_view, alpha=_dlit(alpha), n=_dlit(g.n))
+    return spark.sql(sql)
 
 
 def initial_state(g: RankGraph, start: DataFrame | None = None) -> DataFrame:
@@ -167,9 +182,10 @@ def initial_state(g: RankGraph, start: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def _materialize(spark: SparkSession, df: DataFrame, path: str, schema: str | None = None) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
@@ -208,7 +224,9 @@ def run_rank(
     need_stats = trace or tol is not None or stop is not None
     for t in range(1, iterations + 1):
         path = f"{folder}/iter={t}"
-        state = _materialize(spark, _step_plan(g, state, alpha), path)
+        view = f"surfrank_state_{uuid.uuid4().hex[:12]}"
+        state = _materialize(spark, _step_plan(g, state, alpha, view), path, STATE_SCHEMA)
+        spark.catalog.dropTempView(view)
         done = t
         if t >= 2 and not keep_all:
             _remove(spark, f"{folder}/iter={t - 2}")
@@ -238,11 +256,12 @@ def pagerank(
     normalize: bool = True,
     start: DataFrame | None = None,
     unique_vertices: bool = False,
+    simple: bool = False,
     trace: bool = False,
     tol: float | None = None,
 ) -> RankResult:
     """Rank ``vertices`` over ``edges``: build the graph once, then run the step loop."""
-    g = prepare_graph(vertices, edges, normalize=normalize, unique_vertices=unique_vertices)
+    g = prepare_graph(vertices, edges, normalize=normalize, unique_vertices=unique_vertices, simple=simple)
     return run_rank(g, iterations=iterations, alpha=alpha, start=start, trace=trace, tol=tol)
 
 

@@ -25,10 +25,15 @@ ITERATIONS = 10
 MIN_QUANTITY = 40
 
 
-def copurchase_edges(spark: SparkSession, base: str) -> DataFrame:
+def copurchase_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Consecutive-line part pairs with repeats (one per adjacent pair of large lines)."""
     lines = tables.read_table(spark, base, "lineitem", "l_orderkey", "l_partkey", "l_linenumber", "l_quantity")
     large = lines.where(F.col("l_quantity") >= MIN_QUANTITY)
-    return G.next_in_sequence(large, "l_partkey", "l_orderkey", ["l_linenumber", "l_partkey"]).distinct()
+    return G.next_in_sequence(large, "l_partkey", "l_orderkey", ["l_linenumber", "l_partkey"])
+
+
+def copurchase_edges(spark: SparkSession, base: str) -> DataFrame:
+    return copurchase_pairs(spark, base).distinct()
 
 
 def part_vertices(spark: SparkSession, base: str) -> DataFrame:
@@ -46,14 +51,16 @@ def order_vertices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scored(vertices: DataFrame, edges: DataFrame, normalize: bool) -> DataFrame:
-    res = pagerank(vertices, edges, iterations=ITERATIONS, alpha=ALPHA, normalize=normalize, unique_vertices=True)
+    res = pagerank(
+        vertices, edges, iterations=ITERATIONS, alpha=ALPHA, normalize=normalize, unique_vertices=True, simple=True
+    )
     n = vertices.count()
     return res.ranks.select("id", score(F.col("rank"), n).alias("score"))
 
 
 def copurchase_rank(spark: SparkSession, base: str) -> DataFrame:
     """``(id, score)`` per part, ``score = round(rank * N, 6)`` after ten damped steps."""
-    return _scored(part_vertices(spark, base), copurchase_edges(spark, base), normalize=True)
+    return _scored(part_vertices(spark, base), copurchase_pairs(spark, base), normalize=True)
 
 
 def order_chain_rank(spark: SparkSession, base: str) -> DataFrame:

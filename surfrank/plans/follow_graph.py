@@ -30,14 +30,28 @@ def follow_edges(spark: SparkSession, base: str) -> DataFrame:
     return G.distinct_edges(tables.follows(spark, base))
 
 
+def follow_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Follow rows as ``(src, dst)`` with repeats, for jobs that de-duplicate themselves."""
+    return tables.follows(spark, base).select(
+        F.col("follower_id").alias("src"), F.col("followee_id").alias("dst")
+    )
+
+
+def follow_rank_graph(spark: SparkSession, base: str, **kw):
+    """The follow graph prepared for ranking: accounts, distinct pairs folded in one shuffle."""
+    return prepare_graph(
+        account_vertices(spark, base), follow_pairs(spark, base), unique_vertices=True, simple=True, **kw
+    )
+
+
 def account_vertices(spark: SparkSession, base: str) -> DataFrame:
     return tables.accounts(spark, base)
 
 
 def _ranks(spark: SparkSession, base: str, **kw) -> DataFrame:
-    res = pagerank(
-        account_vertices(spark, base), follow_edges(spark, base), unique_vertices=True, **kw
-    )
+    normalize = kw.pop("normalize", True)
+    g = follow_rank_graph(spark, base, normalize=normalize)
+    res = run_rank(g, **kw)
     return res.ranks.select(F.col("id").alias("account_id"), "rank")
 
 
@@ -72,7 +86,7 @@ def rank_to_tolerance(
     spark: SparkSession, base: str, tol: float = 1e-6, max_iterations: int = 100
 ) -> DataFrame:
     """Iterate until the L1 change of a step is below ``tol`` (or ``max_iterations``)."""
-    g = prepare_graph(account_vertices(spark, base), follow_edges(spark, base), unique_vertices=True)
+    g = follow_rank_graph(spark, base)
     res = run_rank(g, iterations=max_iterations, alpha=ALPHA, tol=tol)
     return res.ranks.select(
         F.col("id").alias("account_id"), "rank", F.lit(res.iterations).cast("int").alias("iterations")
@@ -81,7 +95,7 @@ def rank_to_tolerance(
 
 def rank_trace(spark: SparkSession, base: str) -> DataFrame:
     """Per iteration: the dangling mass entering it and the total rank after it."""
-    g = prepare_graph(account_vertices(spark, base), follow_edges(spark, base), unique_vertices=True)
+    g = follow_rank_graph(spark, base)
     res = run_rank(g, iterations=ITERATIONS, alpha=ALPHA, trace=True)
     return trace_frame(spark, res.trace)
 
@@ -118,7 +132,7 @@ def approx_rank(
     within ``l1_budget`` and, relative to the ``top_k``-th largest rank, within ``top_rel``;
     a distributed top-k is taken only when the first test passes.
     """
-    g = prepare_graph(account_vertices(spark, base), follow_edges(spark, base), unique_vertices=True)
+    g = follow_rank_graph(spark, base)
     q = 1.0 - ALPHA
 
     def certified(st: IterationStats, state: DataFrame) -> bool:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surfrank.operators import graph as G
-from surfrank.operators.rank import prepare_graph, run_rank
-from surfrank.plans.follow_graph import account_vertices, follow_edges
+from surfrank.operators.rank import run_rank
+from surfrank.plans.follow_graph import account_vertices, follow_edges, follow_rank_graph
 from surfrank.session import work_dir
 from surfrank.sources import tables
 
@@ -119,7 +119,7 @@ def checkpoint_restart(spark: SparkSession, base: str, out: str | None = None) -
         .collect()
     )
     rows = checkpoint_rows(spark, base)
-    g = prepare_graph(account_vertices(spark, base), follow_edges(spark, base), unique_vertices=True, job="restart")
+    g = follow_rank_graph(spark, base, job="restart")
     results = []
     for run in runs:
         run_id, planned, alpha, c = run["run_id"], int(run["planned"]), float(run["alpha"]), int(run["c"])
