@@ -66,6 +66,7 @@ class RankResult:
     ranks: DataFrame  # id BIGINT, rank DOUBLE
     iterations: int
     trace: list[IterationStats] = field(default_factory=list)
+    n: int = 0
 
 
 def prepare_graph(
@@ -217,7 +218,7 @@ def run_rank(
     folder = f"{g.folder}/run-{uuid.uuid4().hex[:8]}"
     if g.n == 0:
         empty = g.vertices.select("id", F.lit(0.0).alias("rank")).limit(0)
-        return RankResult(empty, 0, [])
+        return RankResult(empty, 0, [], 0)
     state = _materialize(spark, initial_state(g, start), f"{folder}/iter=0")
     stats: list[IterationStats] = []
     done = 0
@@ -244,7 +245,7 @@ def run_rank(
                 break
             if stop is not None and stop(st, state):
                 break
-    return RankResult(state.select("id", "rank"), done, stats)
+    return RankResult(state.select("id", "rank"), done, stats, g.n)
 
 
 def pagerank(

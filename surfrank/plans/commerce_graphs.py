@@ -54,8 +54,7 @@ def _scored(vertices: DataFrame, edges: DataFrame, normalize: bool) -> DataFrame
     res = pagerank(
         vertices, edges, iterations=ITERATIONS, alpha=ALPHA, normalize=normalize, unique_vertices=True, simple=True
     )
-    n = vertices.count()
-    return res.ranks.select("id", score(F.col("rank"), n).alias("score"))
+    return res.ranks.select("id", score(F.col("rank"), res.n).alias("score"))
 
 
 def copurchase_rank(spark: SparkSession, base: str) -> DataFrame:

@@ -105,8 +105,9 @@ def top_ranked_accounts(spark: SparkSession, base: str, k: int = 100) -> DataFra
 
     The top-k is a distributed ``TakeOrderedAndProject``; only ``k`` rows are numbered.
     """
-    ranks = follows_rank(spark, base)
-    n = account_vertices(spark, base).count()
+    g = follow_rank_graph(spark, base)
+    ranks = run_rank(g, iterations=ITERATIONS, alpha=ALPHA).ranks.withColumnRenamed("id", "account_id")
+    n = g.n
     top = (
         ranks.select("account_id", score(F.col("rank"), n).alias("score"))
         .orderBy(F.col("score").desc(), F.col("account_id").asc())
