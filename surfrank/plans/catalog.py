@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "total_mass": run_checkpoints.total_mass,
         "lookup_ranks": run_checkpoints.lookup_ranks,
         "checkpoint_restart": run_checkpoints.checkpoint_restart,
+    "checkpoint_rank_quantiles": run_checkpoints.checkpoint_rank_quantiles,
         "graph_as_of": follow_events.graph_as_of,
         "rank_after_events": follow_events.rank_after_events,
         "rank_shift_after_events": follow_events.rank_shift_after_events,

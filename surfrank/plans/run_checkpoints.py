@@ -162,3 +162,31 @@ def checkpoint_restart(spark: SparkSession, base: str, out: str | None = None) -
     for r in results[1:]:
         out_df = out_df.unionByName(r)
     return out_df
+
+
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def checkpoint_rank_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Distribution of ranks in every saved checkpoint, to spot runs whose mass collapsed.
+
+    One row per ``(run_id, iteration)``: the vertex count, the median, 90th and 99th
+    percentile and the maximum of the saved ranks, and ``top_share``, the largest rank as a
+    share of the checkpoint's total. Percentiles come from ``percentile_approx`` (a
+    mergeable sketch per group, so a run with most of the rows is still aggregated map-side);
+    with ``accuracy`` 10,000 the returned value's position is within 1/10,000 of the group
+    size of the exact one.
+    """
+    rows = checkpoint_rows(spark, base)
+    q = F.percentile_approx("rank", list(QUANTILES), accuracy)
+    agg = rows.groupBy("run_id", "iteration").agg(
+        F.count(F.lit(1)).alias("vertices"),
+        q.alias("q"),
+        F.max("rank").alias("max_rank"),
+        F.sum("rank").alias("total"),
+    )
+    return agg.select(
+        "run_id", "iteration", "vertices",
+        F.col("q")[0].alias("p50_rank"), F.col("q")[1].alias("p90_rank"), F.col("q")[2].alias("p99_rank"),
+        "max_rank", (F.col("max_rank") / F.col("total")).alias("top_share"),
+    )

@@ -166,3 +166,24 @@ def test_checkpoint_restart_finishes_runs(spark, base, scratch):
     saved = spark.read.parquet(f"{out}/rank_checkpoints").select("run_id", "iteration").distinct().count()
     logged = spark.read.parquet(f"{out}/rank_runs").where(F.col("state") == "committed").count()
     assert saved == logged > 0
+
+
+def test_checkpoint_rank_quantiles_match_exact_positions(spark, base):
+    import math
+
+    got = {(r["run_id"], r["iteration"]): r for r in RC.checkpoint_rank_quantiles(spark, base).collect()}
+    rows = RC.checkpoint_rows(spark, base).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["run_id"], r["iteration"]), []).append(r["rank"])
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        vals.sort()
+        g = got[key]
+        assert g["vertices"] == len(vals)
+        assert g["max_rank"] == vals[-1]
+        assert g["top_share"] == pytest.approx(vals[-1] / sum(vals), rel=1e-9)
+        for p, col in ((0.5, "p50_rank"), (0.9, "p90_rank"), (0.99, "p99_rank")):
+            target = max(0, math.ceil(p * len(vals)) - 1)
+            pos = vals.index(g[col])
+            assert abs(pos - target) <= 1 + len(vals) // 10_000, (key, col)
