@@ -49,8 +49,10 @@ class RankGraph:
     edges_view: str = ""
 
     def release(self) -> None:
+        """Drop the cached edges and their view once the final ranks are written."""
         self.edges.unpersist()
-        self.vertices.unpersist()
+        if self.edges_view:
+            self.spark.catalog.dropTempView(self.edges_view)
 
 
 @dataclass
@@ -263,7 +265,9 @@ def pagerank(
 ) -> RankResult:
     """Rank ``vertices`` over ``edges``: build the graph once, then run the step loop."""
     g = prepare_graph(vertices, edges, normalize=normalize, unique_vertices=unique_vertices, simple=simple)
-    return run_rank(g, iterations=iterations, alpha=alpha, start=start, trace=trace, tol=tol)
+    res = run_rank(g, iterations=iterations, alpha=alpha, start=start, trace=trace, tol=tol)
+    g.release()
+    return res
 
 
 def rank_step(

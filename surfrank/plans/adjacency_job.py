@@ -70,6 +70,7 @@ def rank_adjacency(
     """
     g = prepare_graph(records.select("id"), A.to_edges(records), normalize=normalize, unique_vertices=True, job="adjacency-rank")
     res = run_rank(g, iterations=iterations, alpha=alpha, start=records.select("id", "rank"), trace=trace)
+    g.release()
     for st in res.trace:
         log.info("iteration %d: dangling mass %.17g, total %.17g", st.iteration, st.dangling_mass, st.total_mass)
     out = records.select("id", "neighbors").join(res.ranks, "id")

@@ -52,6 +52,7 @@ def _ranks(spark: SparkSession, base: str, **kw) -> DataFrame:
     normalize = kw.pop("normalize", True)
     g = follow_rank_graph(spark, base, normalize=normalize)
     res = run_rank(g, **kw)
+    g.release()
     return res.ranks.select(F.col("id").alias("account_id"), "rank")
 
 
@@ -88,6 +89,7 @@ def rank_to_tolerance(
     """Iterate until the L1 change of a step is below ``tol`` (or ``max_iterations``)."""
     g = follow_rank_graph(spark, base)
     res = run_rank(g, iterations=max_iterations, alpha=ALPHA, tol=tol)
+    g.release()
     return res.ranks.select(
         F.col("id").alias("account_id"), "rank", F.lit(res.iterations).cast("int").alias("iterations")
     )
@@ -97,6 +99,7 @@ def rank_trace(spark: SparkSession, base: str) -> DataFrame:
     """Per iteration: the dangling mass entering it and the total rank after it."""
     g = follow_rank_graph(spark, base)
     res = run_rank(g, iterations=ITERATIONS, alpha=ALPHA, trace=True)
+    g.release()
     return trace_frame(spark, res.trace)
 
 
@@ -107,6 +110,7 @@ def top_ranked_accounts(spark: SparkSession, base: str, k: int = 100) -> DataFra
     """
     g = follow_rank_graph(spark, base)
     ranks = run_rank(g, iterations=ITERATIONS, alpha=ALPHA).ranks.withColumnRenamed("id", "account_id")
+    g.release()
     n = g.n
     top = (
         ranks.select("account_id", score(F.col("rank"), n).alias("score"))
@@ -145,6 +149,7 @@ def approx_rank(
         return not kth or bound <= top_rel * (kth[-1] - bound)
 
     res = run_rank(g, iterations=iterations, alpha=ALPHA, stop=certified)
+    g.release()
     return res.ranks.select(F.col("id").alias("account_id"), "rank")
 
 

@@ -156,6 +156,7 @@ def checkpoint_restart(spark: SparkSession, base: str, out: str | None = None) -
                 "rank",
             )
         )
+    g.release()
     if not results:
         return spark.createDataFrame([], "run_id STRING, vertex_id BIGINT, iteration INT, rank DOUBLE")
     out_df = results[0]
