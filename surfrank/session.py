@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -72,3 +72,34 @@ def materialize(df, job: str):
     path = f"{work_dir(df.sparkSession, job)}/data"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one job, kept in a fresh folder beside the session's checkpoints.
+
+    Saving a table and reading it back cuts the lineage, so a lost executor costs one step,
+    and gives the planner exact sizes. ``drop`` deletes tables that this object wrote, once
+    nothing reads them any more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.path = work_dir(spark, job)
+        self._tables: dict[str, str] = {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` under a name not used before in this workspace and read it back."""
+        path = f"{self.path}/{name}"
+        df.write.parquet(path)
+        self._tables[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            delete_path(self.spark, self._tables.pop(name))
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller wrote in this run, on any Hadoop file system."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
