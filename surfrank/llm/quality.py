@@ -99,16 +99,16 @@ def train(labelled: DataFrame) -> bytes:
     return bytes(stream.select("text", "label").mapInArrow(run, "model binary").first()[0])
 
 
-def score(texts: DataFrame, model: bytes) -> DataFrame:
-    """Return ``id, score`` for ``id, text`` rows: the probability of label 1."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark: SparkSession, text: Column, model: bytes) -> Column:
+    """The probability of label 1 for each text of a column."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(texts: pa.Array) -> pa.Array:
         weights = np.frombuffer(shared.value, "<f4")
-        for rows, data, offsets in text_chunks(batches, "text"):
-            yield pa.RecordBatch.from_pydict({"id": rows["id"], "score": 1 / (1 + np.exp(-_margins(weights, *features(data, offsets))))})
+        chunks = text_chunks([pa.record_batch({"text": texts})], "text")
+        return pa.array(np.concatenate([[], *(1 / (1 + np.exp(-_margins(weights, *features(data, offsets)))) for _, data, offsets in chunks)]))
 
-    return texts.mapInArrow(run, "id long, score double")
+    return F.arrow_udf(run, "double")(text)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> bytes:
@@ -124,5 +124,5 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_quality(docs, labels, ~held_out)
-    scored = score(docs.select(F.col("doc_id").alias("id"), "text"), model).withColumnRenamed("id", "doc_id")
+    scored = docs.select("doc_id", quality_score(spark, F.col("text"), model).alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

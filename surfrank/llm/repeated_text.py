@@ -258,7 +258,8 @@ def find_repeats(docs: DataFrame, space: Workspace, length: int) -> DataFrame:
     return space.save(spans.groupBy("id", "copy").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
 
-def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(text: pa.Array, spans: pa.Array, characters: bool) -> pa.Array:
+    """Take spans out of texts; with ``characters``, one that a span covers in part stays."""
     out = []
     for t, found in zip(text, spans):
         data, kept, upto, runs = (t.as_py() or "").encode(), [], 0, 0
@@ -268,6 +269,10 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
             reach = np.maximum.accumulate(end[by])
             new = np.append(True, start[by][1:] > reach[:-1])
             for a, b in zip(start[by][new].tolist(), reach[np.append(new[1:], True)].tolist()):
+                while characters and a < b and data[a] & 0xC0 == 0x80:
+                    a += 1
+                while characters and a < b < len(data) and data[b] & 0xC0 == 0x80:
+                    b -= 1
                 kept.append(data[upto:a])
                 upto, runs = b, runs + 1
         kept.append(data[upto:])
@@ -276,11 +281,12 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400, characters: bool = False) -> DataFrame:
     """Return ``row`` (a struct of all columns of ``docs``) and what is left of each text.
 
     ``kept`` holds the remaining bytes, ``n_bytes`` the text's size, ``n_removed`` the bytes
     gone and ``n_spans`` the runs they made. ``length`` is even and at least 64.
+    With ``characters``, only whole characters go, so that ``kept`` is valid UTF-8.
     """
     if length % 2 or length < 2 * SEED_BYTES:
         raise ValueError(f"length must be even and at least {2 * SEED_BYTES}: {length}")
@@ -288,7 +294,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     number = F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(-1))
     keyed = docs.select(number.alias("id"), F.xxhash64(F.col(f"`{text_column}`")).alias("copy"), F.col(f"`{text_column}`").alias("text"), F.struct("*").alias("row"))
     spans = find_repeats(keyed.select("id", "copy", "text"), space, length)
-    cut = F.arrow_udf(_cut, "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
+    cut = F.arrow_udf(lambda text, found: _cut(text, found, characters), "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
     joined = keyed.drop("text").join(spans.hint("shuffle_hash"), ["id", "copy"], "left")
     return joined.withColumn("cut", cut(F.col(f"row.`{text_column}`"), "spans")).select("row", "cut.*")
 
