@@ -80,13 +80,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``data[start:end]`` for ascending spans that do not overlap.
+def stem_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray, stems: tuple[int, ...]) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]``, for ascending spans that do not overlap.
 
+    The first row is for whole spans, the others for their first ``stems`` bytes at most.
     Prefix sums of value * base^position give every span's polynomial with one subtraction;
     multiplying by the inverse power of its start makes it independent of the position.
     """
-    out = np.empty(len(starts), _U64)
+    out = np.empty((1 + len(stems), len(starts)), _U64)
     i = 0
     while i < len(starts):
         base = starts[i]
@@ -95,14 +96,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
         up, down = _powers(1 << max(int(len(part)).bit_length(), HASH_BYTES.bit_length()))
         sums = np.zeros(len(part) + 1, _U64)
         np.cumsum(values[part] * up[: len(part)], out=sums[1:])
-        begin = starts[i:j] - base
-        out[i:j] = (sums[ends[i:j] - base] - sums[begin]) * down[begin]
+        begin, end = starts[i:j] - base, ends[i:j] - base
+        for k, stop in enumerate((end, *(np.minimum(begin + n, end) for n in stems))):
+            out[k, i:j] = (sums[stop] - sums[begin]) * down[begin]
         i = j
     return mix(out)
 
 
-def add_columns(rows: pa.RecordBatch, columns: list[str], values: dict[str, object], schema: pa.Schema) -> pa.RecordBatch:
-    """The named columns of ``rows`` followed by new ones, in the order and types of ``schema``."""
-    kept = [rows.column(rows.schema.get_field_index(c)) for c in columns]
-    new = [v if isinstance(v, (pa.Array, pa.ChunkedArray)) else pa.array(v) for v in values.values()]
-    return pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip([*kept, *new], schema, strict=True)], schema=schema)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole span; see ``stem_hashes``."""
+    return stem_hashes(data, starts, ends, values, ())[0]
