@@ -21,22 +21,27 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _U64 = np.uint64
 
 
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of a column back to back, and their bounds, one more than there are rows."""
+    text = pc.fill_null(column, "").cast(pa.large_string())
+    if not len(text):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    bounds = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
+    data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
+    return data[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yield (rows, bytes, offsets) for runs of whole rows; a null text counts as empty.
 
-    ``bytes`` holds the run's texts back to back and ``offsets`` their bounds, one more than
-    there are rows. A single text longer than a run forms a run of its own.
+    A single text longer than a run forms a run of its own.
     """
     for batch in batches:
-        text = pc.fill_null(batch.column(batch.schema.get_field_index(column)), "").cast(pa.large_string())
-        if not len(text):
-            continue
-        bounds = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
-        data = np.frombuffer(text.buffers()[2], np.uint8) if text.buffers()[2] is not None else np.zeros(0, np.uint8)
-        first = 0
-        while first < len(text):
+        data, bounds = text_bytes(batch[column])
+        first, rows = 0, batch.num_rows
+        while first < rows:
             last = int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, "right")) - 1
-            last = min(max(last, first + 1), len(text))
+            last = min(max(last, first + 1), rows)
             yield batch.slice(first, last - first), data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
             first = last
 
