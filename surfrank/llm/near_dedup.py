@@ -12,9 +12,13 @@ agree in a register with a probability close to their Jaccard similarity.
 3. In every bucket, each class is compared with the bucket's smallest id. Registers estimate
    the similarity by maximum likelihood; pairs more than six standard errors below the
    threshold go, and the others are confirmed on their full sets.
-4. Connected components of these links leave few buckets with several components. All pairs
-   of classes in such a bucket that lie in different components are compared as well, so
-   that no link is lost, while a bucket of thousands of copies costs one comparison each.
+4. Connected components of these links settle most buckets. Where members lie in several
+   components, a link between two of them may remain. Let both have lost some shingles of the
+   bucket's smallest document and gained others. If they gained none in common, they differ
+   by at least what they gained and the difference of what they lost; where this exceeds the
+   threshold, which is the rule for edits at random places, there is no link. So only the few
+   pairs that pass this test or gained a shingle in common are compared, and a bucket of
+   thousands of copies costs about one comparison each, while no link is lost.
 
 A null or empty text has no shingles and is linked with nothing. Rows that repeat a document
 id count as copies of it. Null ids are kept, each as a document of its own.
@@ -147,7 +151,7 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Pairs whose registers do not rule out a similarity of ``least``."""
+    """Pairs whose registers do not rule out a similarity of ``least``, by six standard errors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,8 +164,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
 
     side = lambda x: classes.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}"))
     sized = pairs.join(side("a"), "a").join(side("b"), "b")
-    fits = F.least("na", "nb") >= least * F.greatest("na", "nb")
-    return sized.where(fits).select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a long, b long")
+    return sized.where(F.least("na", "nb") >= least * F.greatest("na", "nb")).select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(
@@ -185,33 +188,47 @@ def near_duplicates(
     heads = rows.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = space.save(rows.join(heads, "bucket"), "buckets")
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        likely = space.save(_likely(pairs, classes, percent / 100), f"{name}-likely")
+    def compare(pairs: DataFrame, least: float, name: str) -> DataFrame:
+        """``a, b``, whether they are linked, and what ``b`` lost and gained in comparison with ``a``."""
+        likely = space.save(_likely(pairs, classes, least), f"{name}-likely")
         wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
         texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-        sets = space.save(_shingle_sets(texts.join(wanted, "id", "left_semi"), shingle_words).dropDuplicates(["id"]), f"{name}-sets")
+        found = texts.join(wanted.hint("shuffle_hash"), "id", "left_semi")
+        sets = space.save(_shingle_sets(found, shingle_words).dropDuplicates(["id"]), f"{name}-sets")
         side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}"))
-        both = likely.join(side("a"), "a").join(side("b"), "b")
-        shared = both.select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("shared"), (F.size("sa") + F.size("sb")).alias("sizes"))
-        out = space.save(shared.where(F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("sizes") - F.col("shared"))).select("a", "b"), name)
+        both = likely.join(side("a"), "a").join(side("b"), "b").select(
+            "a", "b", F.array_except("sb", "sa").alias("gained"), F.size("sa").alias("na"), F.size("sb").alias("nb")
+        )
+        common = F.col("nb") - F.size("gained")
+        linked = 100 * common >= percent * (F.col("na") + F.col("nb") - common)
+        out = space.save(both.select("a", "b", linked.alias("linked"), (F.col("na") - common).alias("lost"), "gained", F.col("nb").alias("size")), name)
         space.drop(f"{name}-likely", f"{name}-sets")
         return out
 
-    first = links(buckets.where("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), "head-links")
+    # A document below this similarity to a bucket's head has no link to one that is linked to the head.
+    heads_only = buckets.where("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    compared = compare(heads_only, max(0.0, 2 * percent / 100 - 1), "heads")
+    first = compared.where("linked").select("a", "b")
     found = connected_components(spark, first)
-    placed = (
-        buckets.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    )
-    split = placed.groupBy("bucket").agg(F.min("component").alias("lowest"), F.max("component").alias("highest")).where("lowest < highest")
-    mixed = space.save(placed.join(split.select("bucket", "lowest"), "bucket"), "mixed-buckets")
-    strays = mixed.where("component > lowest").select("bucket", F.col("id").alias("x"), F.col("component").alias("cx"))
-    rest = (
-        strays.join(mixed.select("bucket", F.col("id").alias("y"), F.col("component").alias("cy"), "head"), "bucket")
-        .where("cx != cy and y != head and x != head")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
-    second = links(rest, "rest-links")
+    members = buckets.select("head", "id").distinct().join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    home = members.where("id = head").select("head", F.col("component").alias("home"))
+    open_heads = members.join(home, "head").where("component != home").select("head", "home").distinct()
+    known = compared.select(F.col("a").alias("head"), F.col("b").alias("id"), "lost", "gained", "size")
+    mixed = space.save(members.where("id != head").join(open_heads, "head").join(known, ["head", "id"], "left"), "mixed")
+    side = lambda x, *columns: mixed.select("head", F.col("id").alias(x), F.col("component").alias(f"c{x}"), *(F.expr(f"{e} as {n}{x}") for n, e in columns))
+    sizes = [("lost", "lost"), ("new", "size(gained)"), ("size", "size")]
+    stray = side("x", *sizes, ("home", "home")).where("cx != homex")
+    differ = F.expr("abs(lostx - losty) + newx + newy")
+    close = F.lit(100 + percent) * differ <= F.lit(100 - percent) * (F.col("sizex") + F.col("sizey"))
+    by_size = stray.join(side("y", *sizes), "head").where("cx != cy").where(close)
+    gains = [("gain", "explode(gained)")]
+    by_gain = side("x", *gains, ("home", "home")).where("cx != homex").withColumnRenamed("gainx", "gain").join(
+        side("y", *gains).withColumnRenamed("gainy", "gain"), ["head", "gain"]
+    ).where("cx != cy")
+    far = side("x", ("size", "size")).where("sizex is null").join(side("y", ("home", "home")).where("cy != homey"), "head").where("cx != cy")
+    pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
+    rest = by_size.select(*pair).union(by_gain.select(*pair)).union(far.select(*pair)).distinct()
+    second = compare(rest, percent / 100, "rest").where("linked").select("a", "b")
     components = connected_components(spark, first.union(second))
     joined = classes.select(*same_set, "id").join(components, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
     own = F.coalesce("component_id", "id")
