@@ -5,11 +5,11 @@ in the same text or in another one. Sorting every suffix of a corpus is not affo
 the order is induced from a sparse sample, as suffix-array construction by induced sorting
 does from its leftmost-smallest positions:
 
-1. *Sample.* Every window of ``length`` bytes picks one anchor in its first half: the place
-   where the hash of the next 32 bytes is least. Equal windows pick the same place, so equal
+1. *Sample.* Every window of ``length`` bytes picks one anchor in its first three
+   quarters: the place where the hash of the next 32 bytes is least. Equal windows pick the same place, so equal
    strings meet at equal anchors, and each window is a suffix some bytes left of its anchor.
-2. *Reduce.* An anchor whose next bytes (a little over half the length) occur once lies in
-   no repeat. Anchors with equal surroundings are merged into one tuple with a count; if the
+2. *Reduce.* An anchor whose next bytes (a little over a quarter of the length) occur once
+   lies in no repeat. Anchors with equal surroundings are merged into one tuple with a count; if the
    count is over one, all of their windows are repeats.
 3. *Sort.* The tuples that remain pass through Spark's external sorter, the disk-backed
    queue of this job. They come out by group and by the bytes right of the anchor, and get
@@ -45,6 +45,11 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _PLACE = np.uint64((1 << 22) - 1)
 
 
+def _reach(length: int) -> int:
+    """The number of places at the start of a window where its anchor may lie."""
+    return 3 * length // 4
+
+
 def _seed_hashes(numbers: np.ndarray) -> np.ndarray:
     """A hash of the 32 numbers from every position on, by doubling the span five times."""
     power, span = _BASE, 1
@@ -84,14 +89,14 @@ def sample_anchors(data: np.ndarray, offsets: np.ndarray, length: int, values: n
     is the hash of the bytes that all of them share right of it, ``around`` that of all bytes
     they cover. Positions count from the start of the row's text.
     """
-    half = length // 2
+    reach = _reach(length)
     found: dict[str, list[np.ndarray]] = {k: [] for k in ("row", "anchor", "least", "most", "group", "around")}
     for base in range(0, len(data) - length + 1, SEGMENT):
         numbers = values[data[base : base + SEGMENT + length - 1]]
         windows = len(numbers) - length + 1
-        seeds = _seed_hashes(numbers[: windows + half - 1 + SEED_BYTES - 1])
+        seeds = _seed_hashes(numbers[: windows + reach - 1 + SEED_BYTES - 1])
         ranked = (seeds & ~_PLACE) | np.arange(len(seeds), dtype=np.uint64)
-        anchor = (_window_minimum(ranked, half)[:windows] & _PLACE).astype(np.int64)
+        anchor = (_window_minimum(ranked, reach)[:windows] & _PLACE).astype(np.int64)
         at = np.arange(base, base + windows)
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.clip(offsets, base, base + windows)))
         whole = at + length <= offsets[row + 1]
@@ -103,7 +108,7 @@ def sample_anchors(data: np.ndarray, offsets: np.ndarray, length: int, values: n
         row = row[first]
         for name, x in (
             ("row", row), ("anchor", a + base - offsets[row]), ("least", a - last), ("most", a - first),
-            ("group", hashes(a, a + length - half + 1)), ("around", hashes(first, last + length)),
+            ("group", hashes(a, a + length - reach + 1)), ("around", hashes(first, last + length)),
         ):
             found[name].append(x)
     return {k: np.concatenate(v) if v else np.zeros(0, np.int64) for k, v in found.items()}
@@ -125,7 +130,7 @@ def _sample(docs: DataFrame, length: int) -> DataFrame:
 
 def _surroundings(docs: DataFrame, tuples: DataFrame, length: int) -> DataFrame:
     """Give each tuple the bytes left of its anchor, in reverse, and right of what its group shares."""
-    half = length // 2
+    reach = _reach(length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +142,7 @@ def _surroundings(docs: DataFrame, tuples: DataFrame, length: int) -> DataFrame:
                     | {"id": pa.repeat(batch["id"][i], len(at)), "copy": pa.repeat(batch["copy"][i], len(at))}
                     | {
                         "before": pa.array([text[a - m : a][::-1] for a, m in zip(at, most)], pa.binary()),
-                        "after": pa.array([text[a + length - half + 1 : a + length - m] for a, m in zip(at, least)], pa.binary()),
+                        "after": pa.array([text[a + length - reach + 1 : a + length - m] for a, m in zip(at, least)], pa.binary()),
                     }
                 )
 
@@ -191,7 +196,7 @@ def induce_repeats(group: np.ndarray, before: np.ndarray, after: np.ndarray, lea
 
 def _induce(tuples: DataFrame, length: int) -> DataFrame:
     """Spans of repeats within groups that fit a task, from tuples with their surroundings."""
-    width = length // 2 - 1
+    width = _reach(length) - 1
 
     def spans(table: pa.Table) -> pa.RecordBatch:
         least, most, anchor = (table[k].to_numpy().astype(np.int64) for k in ("least", "most", "anchor"))
@@ -226,7 +231,7 @@ def _induce(tuples: DataFrame, length: int) -> DataFrame:
 
 def _count_windows(tuples: DataFrame, length: int) -> DataFrame:
     """The same spans for groups of any size, from counts of the hashes of all windows."""
-    width = length // 2 - 1
+    width = _reach(length) - 1
     left, right = F.expr("substring(before, 1, step)"), F.expr(f"substring(after, 1, {width} - step)")
     windows = tuples.select("*", F.explode(F.sequence("least", "most")).alias("step")).select(
         "id", "copy", "n", "anchor", "step", F.xxhash64("group", "step", left, right).alias("a"), F.hash(right, left).alias("b")
@@ -285,11 +290,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Return ``row`` (a struct of all columns of ``docs``) and what is left of each text.
 
     ``kept`` holds the remaining bytes, ``n_bytes`` the text's size, ``n_removed`` the bytes
-    gone and ``n_spans`` the runs they made. ``length`` is even and at least 64.
+    gone and ``n_spans`` the runs they made. ``length`` is a multiple of 4 and at least 128.
     With ``characters``, only whole characters go, so that ``kept`` is valid UTF-8.
     """
-    if length % 2 or length < 2 * SEED_BYTES:
-        raise ValueError(f"length must be even and at least {2 * SEED_BYTES}: {length}")
+    if length % 4 or length < 4 * SEED_BYTES:
+        raise ValueError(f"length must be a multiple of 4 and at least {4 * SEED_BYTES}: {length}")
     space = Workspace(docs.sparkSession, "repeated-text")
     number = F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(-1))
     keyed = docs.select(number.alias("id"), F.xxhash64(F.col(f"`{text_column}`")).alias("copy"), F.col(f"`{text_column}`").alias("text"), F.struct("*").alias("row"))
