@@ -78,7 +78,10 @@ class FollowTheRegularisedLeader:
 
 
 def train(labelled: DataFrame) -> bytes:
-    """Fit the model to ``id, text, label`` rows; the result is an array of 32-bit floats."""
+    """Fit the model to ``id, text, label`` rows; the result is an array of 32-bit floats.
+
+    Without rows, all weights are 0 and every score is a half.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = FollowTheRegularisedLeader(BUCKETS + 1)
@@ -96,7 +99,8 @@ def train(labelled: DataFrame) -> bytes:
 
     epochs = F.explode(F.array(*map(F.lit, range(EPOCHS)))).alias("epoch")
     stream = labelled.select("text", "label", F.xxhash64("id").alias("turn"), epochs).repartition(1).sortWithinPartitions("epoch", "turn")
-    return bytes(stream.select("text", "label").mapInArrow(run, "model binary").first()[0])
+    fitted = stream.select("text", "label").mapInArrow(run, "model binary").first()
+    return bytes(fitted[0]) if fitted else bytes(4 * (BUCKETS + 1))
 
 
 def quality_score(spark: SparkSession, text: Column, model: bytes) -> Column:
