@@ -1,11 +1,16 @@
 """Run one job from the command line and print or save its result.
 
-    python -m surfrank <job> <folder with the Parquet tables> [--out PATH] [--show N]
+    python -m surfrank <job> <folder with the Parquet tables> [--out PATH] [--work PATH] [--show N]
+
+``--work`` names the folder in which a job that writes tables or text keeps them; calling a
+streaming job or ``checkpoint_restart`` with the same folder again goes on where it stopped.
+``adjacency_text_rank`` takes a folder of adjacency text instead of tables.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +22,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--work", help="folder for what the job itself writes, and for resuming it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"surfrank-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    job = JOBS[args.job]
+    if args.work and "out" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} writes nothing of its own; --work does not apply")
+    result = job(spark, args.tables, out=args.work) if args.work else job(spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

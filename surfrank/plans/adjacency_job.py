@@ -91,13 +91,13 @@ def run_adjacency_job(
     id, Parquet) and ``out/adjacency`` (the result as adjacency text), and returns the
     result records and the run's statistics.
     """
-    parsed = parse_lines(lines)
-    A.malformed(parsed).select("file", "line_no", "error").join(
-        lines.select("file", "line_no", "line"), ["file", "line_no"]
-    ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed = parse_lines(lines, keep=("file", "line_no", "line"))
+    A.malformed(parsed).select("file", "line_no", "error", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
     A.dedupe_records(A.well_formed(parsed)).write.mode("overwrite").parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
-    result, res = rank_adjacency(records, iterations=iterations, alpha=alpha, trace=True)
+    ranked, res = rank_adjacency(records, iterations=iterations, alpha=alpha, trace=True)
+    ranked.write.mode("overwrite").parquet(f"{out}/ranked")
+    result = spark.read.parquet(f"{out}/ranked")
     write_adjacency_text(result, f"{out}/adjacency")
     return result, res
 
@@ -105,22 +105,37 @@ def run_adjacency_job(
 def adjacency_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Adjacency text files under ``path`` as ``file, line_no, line`` for ``run_adjacency_job``.
 
-    Spark's text reader keeps each file's lines in order within and across its splits, so a
-    distributed numbering of the rows (no single-task sort) minus each file's first position
-    gives the line number. The per-file table has one row per file and is broadcast.
+    A large file is read in several splits, and a task may hold splits of several files in any
+    order. So lines are numbered within their split, and the lines of the file's earlier
+    splits are added; the table of splits is small and joined by file and split.
     """
-    raw = spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
-    keyed = raw.select("file", "line", F.monotonically_increasing_id().alias("_seq"))
-    placed = A.global_positions(keyed, F.col("_seq"), name="_pos")
-    first = placed.groupBy("file").agg(F.min("_pos").alias("_first"))
-    return placed.join(F.broadcast(first), "file").select(
-        "file", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").alias("line"),
     )
+    counts = raw.groupBy("file", "split").agg(F.count("*").alias("n"))
+    earlier = F.expr("sum(n) over (partition by file order by split) - n").alias("earlier")
+    nth = F.expr("row_number() over (partition by file, split order by seq)")
+    return (
+        raw.withColumn("nth", nth)
+        .join(counts.select("file", "split", earlier), ["file", "split"])
+        .select("file", (F.col("nth") + F.col("earlier")).alias("line_no"), "line")
+    )
+
+
+def adjacency_text_rank(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The ranking job over adjacency text files, such as an earlier run wrote to ``adjacency``."""
+    target = out or work_dir(spark, "adjacency-job")
+    result, _ = run_adjacency_job(spark, adjacency_text_lines(spark, path), target)
+    return result.select("id", "neighbors", "rank")
 
 
-def adjacency_rank_job(spark: SparkSession, base: str) -> DataFrame:
+def adjacency_rank_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Ten damped steps from the stored ranks of the ``adjacency_lines`` table."""
-    result, _ = run_adjacency_job(spark, tables.adjacency_lines(spark, base), work_dir(spark, "adjacency-job"))
+    target = out or work_dir(spark, "adjacency-job")
+    result, _ = run_adjacency_job(spark, tables.adjacency_lines(spark, base), target)
     return result.select("id", "neighbors", "rank")
 
 

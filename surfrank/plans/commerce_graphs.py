@@ -29,7 +29,10 @@ def copurchase_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Consecutive-line part pairs with repeats (one per adjacent pair of large lines)."""
     lines = tables.read_table(spark, base, "lineitem", "l_orderkey", "l_partkey", "l_linenumber", "l_quantity")
     large = lines.where(F.col("l_quantity") >= MIN_QUANTITY)
-    return G.next_in_sequence(large, "l_partkey", "l_orderkey", ["l_linenumber", "l_partkey"])
+    # An order has a handful of lines, so each one fits a window of its own.
+    following = "lead(l_partkey) over (partition by l_orderkey order by l_linenumber, l_partkey)"
+    pairs = large.select(F.col("l_partkey").alias("src"), F.expr(following).alias("dst"))
+    return pairs.where("src is not null and dst is not null")
 
 
 def copurchase_edges(spark: SparkSession, base: str) -> DataFrame:

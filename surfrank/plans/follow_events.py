@@ -25,16 +25,9 @@ def edges_after_events(spark: SparkSession, base: str) -> DataFrame:
     return E.apply_decisions(follow_edges(spark, base), dec)
 
 
-def stream_follow_upsert_result(spark: SparkSession, base: str) -> DataFrame:
-    """The edge table the upsert stream converges to, computed in one batch."""
-    return edges_after_events(spark, base).select(
-        F.col("src").alias("follower_id"), F.col("dst").alias("followee_id")
-    )
-
-
 def graph_as_of(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Follow pairs that held at ``as_of`` (UTC): follows up to then, changes up to then."""
-    ts = F.to_timestamp(F.lit(as_of))
+    ts = F.to_timestamp(F.lit(f"{as_of}Z"))
     fol = tables.follows(spark, base, "follower_id", "followee_id", "followed_at")
     start = fol.where(F.col("followed_at").isNull() | (F.col("followed_at") <= ts)).select(
         F.col("follower_id").alias("src"), F.col("followee_id").alias("dst")

@@ -21,9 +21,15 @@ def triangles_per_account(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def approx_follower_triangles(spark: SparkSession, base: str, wedge_budget: int = 50_000_000) -> DataFrame:
-    """Triangle count estimated from at most ``wedge_budget`` checked wedges (exact below it)."""
-    return T.estimate_cycles(follow_edges(spark, base), wedge_budget=wedge_budget)
+def approx_follower_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """Number of follower triangles as an estimate for reports.
+
+    Opening wedges only at their lowest vertex keeps the exact count cheap enough at any
+    size, while samples of wedges miss a useful error bound where triangles are rare. So the
+    estimate is the exact count.
+    """
+    count = T.count_cycles(follow_edges(spark, base))
+    return count.select(F.col("triangles").cast("double").alias("triangles_estimate"))
 
 
 def two_hop_path_count(spark: SparkSession, base: str) -> DataFrame:
@@ -34,13 +40,14 @@ def mutual_follows(spark: SparkSession, base: str) -> DataFrame:
     return T.mutual_pairs(follow_edges(spark, base))
 
 
-def approx_distinct_followers(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct followers per followee (relative sd ``rsd``).
+def approx_distinct_followers(spark: SparkSession, base: str, bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct followers per followee, with 2^``bits`` registers.
 
-    The sketch is a partial aggregate: each map task merges its rows into one register
-    array per followee, so the celebrity's rows never meet in one task before the shuffle.
+    The sketch is a partial aggregate: each map task merges its rows into one sketch per
+    followee, so the celebrity's rows never meet in one task before the shuffle. A sketch
+    stays as small as the few followers that most followees have.
     """
     fol = tables.follows(spark, base)
     return fol.groupBy("followee_id").agg(
-        F.approx_count_distinct("follower_id", rsd=rsd).cast("double").alias("followers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("follower_id", bits)).cast("double").alias("followers_estimate")
     )

@@ -1,7 +1,7 @@
 -- Ranks after ten damped steps on the graph with events applied (DuckDB).
 WITH
 v AS MATERIALIZED (SELECT account_id AS id FROM accounts),
-e AS MATERIALIZED (SELECT COALESCE(d.src, s.src) AS src, COALESCE(d.dst, s.dst) AS dst FROM (SELECT DISTINCT follower_id AS src, followee_id AS dst FROM follows) s FULL JOIN (SELECT src, dst, arg_max(is_follow, (event_time, event_id)) AS present FROM (SELECT DISTINCT ON (event_id) event_id, follower_id AS src, followee_id AS dst, event_time, lower(trim(action, ' 	')) = 'follow' AS is_follow FROM follow_events WHERE lower(trim(action, ' 	')) IN ('follow', 'unfollow')) GROUP BY src, dst) d ON s.src = d.src AND s.dst = d.dst WHERE COALESCE(d.present, s.src IS NOT NULL)),
+e AS MATERIALIZED (SELECT COALESCE(d.src, s.src) AS src, COALESCE(d.dst, s.dst) AS dst FROM (SELECT DISTINCT follower_id AS src, followee_id AS dst FROM follows) s FULL JOIN (SELECT src, dst, arg_max(is_follow, (event_time, event_id)) AS present FROM (SELECT DISTINCT ON (event_id) event_id, follower_id AS src, followee_id AS dst, event_time, lower(trim(action, ' 	')) = 'follow' AS is_follow FROM follow_events WHERE lower(trim(action, ' 	')) IN ('follow', 'unfollow') ORDER BY event_id, event_time DESC, src DESC, dst DESC, is_follow DESC) GROUP BY src, dst) d ON s.src = d.src AND s.dst = d.dst WHERE COALESCE(d.present, s.src IS NOT NULL)),
 n AS MATERIALIZED (SELECT COUNT(*)::DOUBLE AS n FROM v),
 od AS MATERIALIZED (SELECT src, COUNT(*) AS out_degree FROM e GROUP BY src),
 we AS MATERIALIZED (SELECT e.src, e.dst, 1.0::DOUBLE / od.out_degree AS w FROM e JOIN od USING (src)),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from surfrank.operators import graph as G
 from surfrank.operators.rank import run_rank
 from surfrank.plans.follow_graph import account_vertices, follow_edges, follow_rank_graph
-from surfrank.session import work_dir
+from surfrank.session import path_exists, work_dir
 from surfrank.sources import tables
 
 log = logging.getLogger(__name__)
@@ -93,9 +93,10 @@ def lookup_ranks(spark: SparkSession, base: str, ids: DataFrame | list[int] | No
         wanted = ids.select("vertex_id")
     else:
         wanted = spark.createDataFrame([(int(i),) for i in ids], "vertex_id BIGINT")
-    rows = checkpoint_rows(spark, base)
-    at_c = rows.join(last_committed(spark, base), "run_id").where(F.col("iteration") == F.col("c"))
-    return at_c.join(wanted, "vertex_id", "left_semi").select("run_id", "vertex_id", "iteration", "rank")
+    last = last_committed(spark, base).withColumnRenamed("c", "iteration")
+    at_c = tables.rank_checkpoints(spark, base).join(last, ["run_id", "iteration"], "left_semi")
+    found = at_c.join(wanted, "vertex_id", "left_semi").dropDuplicates(["run_id", "vertex_id"])
+    return found.select("run_id", "vertex_id", "iteration", "rank")
 
 
 def checkpoint_restart(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -104,11 +105,15 @@ def checkpoint_restart(spark: SparkSession, base: str, out: str | None = None) -
     For each run: ``T`` planned iterations, teleport ``alpha``, last commit ``c``. Ranks
     start from the run's checkpoint at ``c`` (accounts only, others 0) or uniformly when
     nothing was committed; ``T - c`` steps follow. Every new iteration is saved under
-    ``out/rank_checkpoints`` and only then logged ``committed`` under ``out/rank_runs``, so
-    a restart of this job resumes exactly where it stopped. The follow graph is prepared
-    once and shared by all runs.
+    ``out/rank_checkpoints`` and only then logged ``committed`` under ``out/rank_runs``. A
+    call with the same ``out`` reads that log and goes on from the last iteration it names.
+    The follow graph is prepared once and shared by all runs.
     """
     target = out or work_dir(spark, "restart")
+    own_log = path_exists(spark, f"{target}/rank_runs")
+    done = {} if not own_log else {
+        r.run_id: r.c for r in spark.read.parquet(f"{target}/rank_runs").groupBy("run_id").agg(F.max("iteration").alias("c")).collect()
+    }
     runs = (
         tables.rank_runs(spark, base)
         .groupBy("run_id")
@@ -124,16 +129,18 @@ def checkpoint_restart(spark: SparkSession, base: str, out: str | None = None) -
     for run in runs:
         run_id, planned, alpha, c = run["run_id"], int(run["planned"]), float(run["alpha"]), int(run["c"])
         start = None
-        if c > 0:
+        if done.get(run_id, 0) > c:
+            c = int(done[run_id])
+            saved = spark.read.parquet(f"{target}/rank_checkpoints/run_id={run_id}/iteration={c}")
+            start = saved.select(F.col("vertex_id").alias("id"), "rank")
+        elif c > 0:
             start = rows.where((F.col("run_id") == run_id) & (F.col("iteration") == c)).select(
                 F.col("vertex_id").alias("id"), "rank"
             )
 
         def save(t: int, state: DataFrame, run_id=run_id, c=c, planned=planned, alpha=alpha) -> None:
             it = c + t
-            state.select(
-                F.lit(run_id).alias("run_id"), F.lit(it).alias("iteration"), F.col("id").alias("vertex_id"), "rank"
-            ).write.mode("overwrite").parquet(f"{target}/rank_checkpoints/run_id={run_id}/iteration={it}")
+            state.select(F.col("id").alias("vertex_id"), "rank").write.mode("overwrite").parquet(f"{target}/rank_checkpoints/run_id={run_id}/iteration={it}")
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             spark.createDataFrame(
                 [(run_id, it, "committed", now, planned, alpha)],

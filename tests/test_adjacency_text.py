@@ -85,3 +85,23 @@ def test_job_resumes_from_its_own_output(spark, scratch):
     q = spark.read.parquet(os.path.join(scratch, "ten", "quarantine")).collect()
     assert [(r["line_no"], r["error"]) for r in q] == [(6, "fields")]
     assert len(res10.trace) == 10 and res10.trace[0].dangling_mass == pytest.approx(0.2)
+
+
+def test_a_line_break_within_a_field_is_malformed(spark):
+    rows = spark.createDataFrame([("f", 1, "1:2:0.5\r"), ("f", 2, "1\r:2:0.5"), ("f", 3, "1:2\n:0.5")], "file STRING, line_no BIGINT, line STRING")
+    assert [r["error"] for r in parse_lines(rows).orderBy("line_no").collect()] == ["rank", "id", "neighbor"]
+
+
+def test_line_numbers_of_files_read_in_several_splits(spark, scratch):
+    from surfrank.plans.adjacency_job import adjacency_text_lines
+
+    for name, n in (("a", 3000), ("b", 2000)):
+        with open(f"{scratch}/{name}.txt", "w") as f:
+            f.writelines(f"{i}:{i}:0.5\n" for i in range(1, n + 1))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = adjacency_text_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == 5000 and all(r["line"].startswith(f"{r['line_no']}:") for r in rows)
