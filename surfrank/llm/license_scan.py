@@ -5,8 +5,8 @@ all characters outside ASCII. Rules are regular expressions over the words with
 between them. Each license has the same kinds of rule, from an explicit tag down to a bare
 name, and a rule is tried only if the text has one of its license's keywords as a word.
 
-Detections are taken in the order of their rule's priority, longer ones first. One that lies
-within an interval taken before is suppressed, so that "mozilla public license version 2"
+Longer detections are taken first, and equally long ones in the order of their rules' priority.
+One that lies within an interval taken before is suppressed, so that "mozilla public license version 2"
 does not also count as the version-less license. Base phrases are exact and never suppressed.
 
 Null and empty texts have no words and no license, and a score of 0.
@@ -117,7 +117,7 @@ def scan_text(text: bytes) -> tuple:
             at = joined.find(needle, at + 1)
     found = []
     for priority, label, kind, strength, pattern in {r[0]: r for w in gate for r in rules()[w]}.values():
-        found += ((priority, m.start() - m.end(), m.start(), m.end(), label, kind, strength) for m in pattern.finditer(joined))
+        found += ((m.start() - m.end(), priority, m.start(), m.end(), label, kind, strength) for m in pattern.finditer(joined))
     taken: list[tuple] = []
     for hit in sorted(found):
         if not any(t[2] <= hit[2] and hit[3] <= t[3] for t in taken):

@@ -9,12 +9,13 @@ agree in a register with a probability close to their Jaccard similarity.
 1. Documents with equal sets are one class; only its smallest id goes on.
 2. Bands of registers put similar classes into common buckets. A link at the threshold is
    missed by all bands with a probability of 5e-8.
-3. In every bucket, each class is compared with the bucket's smallest id. Registers estimate
+3. In every bucket, each class is compared with its head, the member that shares most buckets
+   with others: among copies with a few edits each, that is their original. Registers estimate
    the similarity by maximum likelihood; pairs more than six standard errors below the
    threshold go, and the others are confirmed on their full sets.
 4. Connected components of these links settle most buckets. Where members lie in several
    components, a link between two of them may remain. Let both have lost some shingles of the
-   bucket's smallest document and gained others. If they gained none in common, they differ
+   head's and gained others. If they gained none in common, they differ
    by at least what they gained and the difference of what they lost; where this exceeds the
    threshold, which is the rule for edits at random places, there is no link. So only the few
    pairs that pass this test or gained a shingle in common are compared, and a bucket of
@@ -185,8 +186,12 @@ def near_duplicates(
     )
     bands = F.array(*(F.xxhash64(F.lit(i), F.substring("registers", 1 + 2 * BAND * i, 2 * BAND)) for i in range(REGISTERS // BAND)))
     rows = classes.select("id", F.explode(bands).alias("bucket"))
-    heads = rows.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = space.save(rows.join(heads, "bucket"), "buckets")
+    several = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = space.save(rows.join(several, "bucket"), "shared")
+    # The original of many copies, or the one closest to it, sits in the fullest buckets.
+    central = shared.groupBy("id").agg(F.sum("n").alias("fullness"))
+    heads = shared.join(central, "id").groupBy("bucket").agg(F.max(F.struct("fullness", (-F.col("id")).alias("id"))).alias("top"))
+    buckets = space.save(shared.drop("n").join(heads.select("bucket", (-F.col("top.id")).alias("head")), "bucket"), "buckets")
 
     def compare(pairs: DataFrame, least: float, name: str) -> DataFrame:
         """``a, b``, whether they are linked, and what ``b`` lost and gained in comparison with ``a``."""
@@ -206,7 +211,7 @@ def near_duplicates(
         return out
 
     # A document below this similarity to a bucket's head has no link to one that is linked to the head.
-    heads_only = buckets.where("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    heads_only = buckets.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     compared = compare(heads_only, max(0.0, 2 * percent / 100 - 1), "heads")
     first = compared.where("linked").select("a", "b")
     found = connected_components(spark, first)
