@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surfrank.plans import (
     adjacency_job,
     commerce_graphs,
+    follow_components,
     follow_events,
     follow_graph,
     follow_triangles,
@@ -33,6 +34,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "dangling_accounts": follow_graph.dangling_accounts,
         "source_accounts": follow_graph.source_accounts,
         "isolated_accounts": follow_graph.isolated_accounts,
+        "follow_graph_components": follow_components.follow_graph_components,
         "follow_graph_summary": follow_graph.follow_graph_summary,
         "degree_histogram": follow_graph.degree_histogram,
         "sink_edges": follow_graph.sink_edges,

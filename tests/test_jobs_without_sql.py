@@ -185,3 +185,28 @@ def test_checkpoint_rank_quantiles_match_exact_positions(spark, base):
             target = max(0, math.ceil(p * len(vals)) - 1)
             pos = vals.index(g[col])
             assert abs(pos - target) <= 1 + len(vals) // 10_000, (key, col)
+
+
+def test_follow_graph_components_equal_union_find(spark, base):
+    from surfrank.plans.follow_components import follow_graph_components
+
+    accounts = {r[0] for r in spark.read.parquet(f"{base}/accounts.parquet").select("account_id").collect()}
+    root = {a: a for a in accounts}
+
+    def find(x):
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    for a, b in spark.read.parquet(f"{base}/follows.parquet").select("follower_id", "followee_id").collect():
+        if a in accounts and b in accounts:
+            a, b = find(a), find(b)
+            root[max(a, b)] = min(a, b)
+    want = {}
+    for a in accounts:
+        want[find(a)] = want.get(find(a), 0) + 1
+    rows = follow_graph_components(spark, base).collect()
+    assert {r["component_id"]: r["accounts"] for r in rows} == want
+    assert [r["component_id"] for r in rows if r["is_main"]] == [min(want, key=lambda c: (-want[c], c))]
+    assert abs(sum(r["rank_mass"] for r in rows) - sum(r["rank"] for r in FG.follows_rank(spark, base).collect())) < 1e-9
