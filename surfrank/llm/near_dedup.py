@@ -230,7 +230,10 @@ def near_duplicates(
     by_gain = side("x", *gains, ("home", "home")).where("cx != homex").withColumnRenamed("gainx", "gain").join(
         side("y", *gains).withColumnRenamed("gainy", "gain"), ["head", "gain"]
     ).where("cx != cy")
-    far = side("x", ("size", "size")).where("sizex is null").join(side("y", ("home", "home")).where("cy != homey"), "head").where("cx != cy")
+    # Members that are far from their head are compared within their bucket only.
+    placed = buckets.withColumnRenamed("id", "x").join(side("x", ("size", "size")).where("sizex is null"), ["head", "x"])
+    loose = buckets.withColumnRenamed("id", "y").join(side("y", ("home", "home")).where("cy != homey"), ["head", "y"])
+    far = placed.select("bucket", "x", "cx").join(loose.select("bucket", "y", "cy"), "bucket").where("cx != cy")
     pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
     rest = by_size.select(*pair).union(by_gain.select(*pair)).union(far.select(*pair)).distinct()
     second = compare(rest, percent / 100, "rest").where("linked").select("a", "b")
