@@ -14,12 +14,13 @@ agree in a register with a probability close to their Jaccard similarity.
    the similarity by maximum likelihood; pairs more than six standard errors below the
    threshold go, and the others are confirmed on their full sets.
 4. Connected components of these links settle most buckets. Where members lie in several
-   components, a link between two of them may remain. Let both have lost some shingles of the
-   head's and gained others. If they gained none in common, they differ
-   by at least what they gained and the difference of what they lost; where this exceeds the
-   threshold, which is the rule for edits at random places, there is no link. So only the few
-   pairs that pass this test or gained a shingle in common are compared, and a bucket of
-   thousands of copies costs about one comparison each, while no link is lost.
+   components, a link between two of them may remain. Each is known by the shingles that it
+   lost and gained in comparison with the head. Pairs without a common gain differ by at
+   least all they gained and the difference of what they lost, so kinds of members are
+   compared by these numbers alone. Others meet at their rarest common gain: the gains before
+   it are differences, and a pair with too many of them has no link. The few pairs that pass
+   are confirmed on their full sets, so a bucket of thousands of copies costs about one
+   comparison each, while no link is lost.
 
 A null or empty text has no shingles and is linked with nothing. Rows that repeat a document
 id count as copies of it. Null ids are kept, each as a document of its own.
@@ -218,24 +219,42 @@ def near_duplicates(
     members = buckets.select("head", "id").distinct().join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     home = members.where("id = head").select("head", F.col("component").alias("home"))
     open_heads = members.join(home, "head").where("component != home").select("head", "home").distinct()
-    known = compared.select(F.col("a").alias("head"), F.col("b").alias("id"), "lost", "gained", "size")
-    mixed = space.save(members.where("id != head").join(open_heads, "head").join(known, ["head", "id"], "left"), "mixed")
-    side = lambda x, *columns: mixed.select("head", F.col("id").alias(x), F.col("component").alias(f"c{x}"), *(F.expr(f"{e} as {n}{x}") for n, e in columns))
-    sizes = [("lost", "lost"), ("new", "size(gained)"), ("size", "size")]
-    stray = side("x", *sizes, ("home", "home")).where("cx != homex")
-    differ = F.expr("abs(lostx - losty) + newx + newy")
-    close = F.lit(100 + percent) * differ <= F.lit(100 - percent) * (F.col("sizex") + F.col("sizey"))
-    by_size = stray.join(side("y", *sizes), "head").where("cx != cy").where(close)
-    gains = [("gain", "explode(gained)")]
-    by_gain = side("x", *gains, ("home", "home")).where("cx != homex").withColumnRenamed("gainx", "gain").join(
-        side("y", *gains).withColumnRenamed("gainy", "gain"), ["head", "gain"]
-    ).where("cx != cy")
-    # Members that are far from their head are compared within their bucket only.
-    placed = buckets.withColumnRenamed("id", "x").join(side("x", ("size", "size")).where("sizex is null"), ["head", "x"])
-    loose = buckets.withColumnRenamed("id", "y").join(side("y", ("home", "home")).where("cy != homey"), ["head", "y"])
-    far = placed.select("bucket", "x", "cx").join(loose.select("bucket", "y", "cy"), "bucket").where("cx != cy")
-    pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
-    rest = by_size.select(*pair).union(by_gain.select(*pair)).union(far.select(*pair)).distinct()
+    known = lambda rows: rows.select(F.col("a").alias("head"), F.col("b").alias("id"), "linked", "lost", "gained", "size")
+    mixed = space.save(members.where("id != head").join(open_heads, "head").join(known(compared), ["head", "id"], "left"), "mixed")
+    # Members far from the head were not compared with it in full. That is made up for where their bucket holds others to link with.
+    placed = buckets.join(mixed.select("head", "id", "component", "linked", "size"), ["head", "id"]).where("linked is not true")
+    several = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    distant = placed.where("size is null").join(several, "bucket").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    distant = mixed.select("head", "id", "component", "home").join(known(compare(distant, 0.0, "distant")), ["head", "id"])
+
+    def side(rows: DataFrame, x: str) -> DataFrame:
+        """One side of a pair: all columns but the keys end in ``x``."""
+        return rows.select(*(F.col(c).alias(c if c in ("head", "gain") else f"{c}_{x}") for c in rows.columns))
+
+    stray, kind = "component != home", ["lost", "new", "size"]
+    once = "component_x != component_y and (component_y = home_y or id_x < id_y)"
+    linkable = lambda differ: f"{100 + percent} * ({differ}) <= {100 - percent} * (size_x + size_y)"
+    changed = mixed.where("size is not null").unionByName(distant).drop("linked").withColumn("new", F.size("gained"))
+    numbers = changed.drop("gained")
+    # No gain in common: whole kinds of members are compared by their numbers, and only fitting ones are expanded.
+    kinds = numbers.where(stray).select("head", *kind).distinct(), numbers.select("head", *kind).distinct()
+    fitting = side(kinds[0], "x").join(side(kinds[1], "y"), "head").where(linkable("new_x + new_y + abs(lost_x - lost_y)"))
+    by_size = (
+        fitting.join(side(numbers.where(stray), "x"), ["head", *(f"{c}_x" for c in kind)])
+        .join(side(numbers, "y"), ["head", *(f"{c}_y" for c in kind)])
+        .where(once)
+    )
+    # A gain in common: members meet at the rarest one. All gains before it are differences, which limits its place.
+    gains = numbers.join(changed.select("head", "id", F.explode("gained").alias("gain")), ["head", "id"])
+    often = gains.groupBy("head", "gain").agg(F.count("*").alias("often")).where("often > 1")
+    met = gains.join(often, ["head", "gain"]).groupBy(*numbers.columns).agg(F.array_sort(F.collect_set(F.struct("often", "gain"))).alias("met"))
+    places = met.select("*", F.posexplode("met").alias("place", "at")).select(
+        *numbers.columns, F.col("at.gain").alias("gain"), (F.col("new") - F.size("met") + F.col("place")).alias("before")
+    ).where(f"100 * before <= {100 - percent} * size")
+    beyond = "abs((new_x - before_x) - (new_y - before_y)) + abs(lost_x - lost_y)"
+    by_gain = side(places.where(stray), "x").join(side(places, "y"), ["head", "gain"]).where(once).where(linkable(f"before_x + before_y + {beyond}"))
+    pair = [F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")]
+    rest = by_size.select(*pair).union(by_gain.select(*pair)).distinct()
     second = compare(rest, percent / 100, "rest").where("linked").select("a", "b")
     components = connected_components(spark, first.union(second))
     joined = classes.select(*same_set, "id").join(components, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))

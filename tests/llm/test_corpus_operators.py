@@ -39,18 +39,30 @@ def _texts(docs):
     return {r["doc_id"]: r["text"] or "" for r in docs.collect()}
 
 
+@pytest.fixture(scope="module")
+def edited(spark):
+    """Copies of two texts with many edits from a small set of words, so that edits recur; some keep only a shared half."""
+    pick, rows = random.Random(8), []
+    for base in (_words(90, 6).split(), _words(60, 7).split()):
+        for k in range(70):
+            text = [pick.choice(["da", "du", "di"]) if pick.random() < 0.002 * k else w for w in base]
+            rows.append(" ".join(text[: 30 + k] if k % 7 == 0 else text + ["new", "end"] * (k % 3)))
+    own = [_words(25, 50 + k % 6) + f" {k} " + " ".join(rows[0].split()[:40]) for k in range(30)]
+    return spark.createDataFrame([(i * 31 % 1009, t, "x", i) for i, t in enumerate(rows + own)], SCHEMA).cache()
+
+
 @pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_equal_brute_force(docs, size):
-    sets = {}
+@pytest.mark.parametrize("table", ["docs", "edited"])
+def test_near_duplicates_equal_brute_force(request, table, size):
+    docs, sets = request.getfixturevalue(table), {}
     for i, t in _texts(docs).items():
         w = re.findall(r"[^\x20\x09-\x0D]+", t.lower())
         sets[i] = {tuple(w[k : k + size]) for k in range(len(w) - size + 1)} or ({tuple(w)} if w else set())
     root = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     got = {r["id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_dedup.near_duplicates(docs, shingle_words=size).collect()}
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
