@@ -246,7 +246,9 @@ def near_duplicates(
     )
     # A gain in common: members meet at the rarest one. All gains before it are differences, which limits its place.
     gains = numbers.join(changed.select("head", "id", F.explode("gained").alias("gain")), ["head", "id"])
-    often = gains.groupBy("head", "gain").agg(F.count("*").alias("often")).where("often > 1")
+    # Gains found in one component only cannot be common to a pair that matters, so they count as differences.
+    often = gains.groupBy("head", "gain").agg(F.count("*").alias("often"), F.min("component").alias("least"), F.max("component").alias("most"))
+    often = often.where("least != most").select("head", "gain", "often")
     met = gains.join(often, ["head", "gain"]).groupBy(*numbers.columns).agg(F.array_sort(F.collect_set(F.struct("often", "gain"))).alias("met"))
     places = met.select("*", F.posexplode("met").alias("place", "at")).select(
         *numbers.columns, F.col("at.gain").alias("gain"), (F.col("new") - F.size("met") + F.col("place")).alias("before")
