@@ -91,37 +91,30 @@ def graph_summary(vertices: DataFrame, edges: DataFrame, *, extended: bool = Fal
 
     ``vertices, edges, dangling, no_in_edge, isolated, self_loops, max_out_degree``; with
     ``extended`` also ``unknown_targets`` and ``max_in_degree``. Degrees are over vertices.
+
+    Every edge gives a row to each of its ends, and all counts follow from one aggregate per
+    id, so the edges are read and shuffled once. A null id matches no vertex.
     """
-    v = vertices.select("id")
-    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("o"))
-    in_deg = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("i"))
-    per_vertex = v.join(out_deg, "id", "left").join(in_deg, "id", "left")
-    vert = per_vertex.agg(
-        F.count(F.lit(1)).alias("vertices"),
-        F.count(F.when(F.col("o").isNull(), 1)).alias("dangling"),
-        F.count(F.when(F.col("i").isNull(), 1)).alias("no_in_edge"),
-        F.count(F.when(F.col("o").isNull() & F.col("i").isNull(), 1)).alias("isolated"),
-        F.coalesce(F.max("o"), F.lit(0)).cast("bigint").alias("max_out_degree"),
-        F.coalesce(F.max("i"), F.lit(0)).cast("bigint").alias("max_in_degree"),
+    end = "struct({} as id, 0L as listed, {} as o, {} as i, {} as loops)"
+    ends = edges.selectExpr(
+        f"inline(array({end.format('src', '1L', '0L', 'if(src = dst, 1L, 0L)')}, {end.format('dst', '0L', '1L', '0L')}))"
     )
-    edge_cols = [
-        F.count(F.lit(1)).alias("edges"),
-        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_loops"),
-    ]
-    if extended:
-        known = v.select(F.col("id").alias("dst"), F.lit(True).alias("known_dst"))
-        edge_stats = edges.join(known, "dst", "left").agg(
-            *edge_cols, F.count(F.when(F.col("known_dst").isNull(), 1)).alias("unknown_targets")
-        )
-    else:
-        edge_stats = edges.agg(*edge_cols)
-    both = vert.crossJoin(edge_stats)
-    cols = ["vertices", "edges", "dangling", "no_in_edge", "isolated", "self_loops"]
-    if extended:
-        cols += ["unknown_targets", "max_out_degree", "max_in_degree"]
-    else:
-        cols += ["max_out_degree"]
-    return both.select(*[F.col(c).cast("bigint").alias(c) for c in cols])
+    listed = vertices.selectExpr("id", "1L as listed", "0L as o", "0L as i", "0L as loops")
+    per_id = ends.unionByName(listed).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("listed", "o", "i", "loops")])
+    known = per_id.selectExpr("*", "if(id is null, 0L, o) as own_out", "if(id is null, 0L, i) as own_in")
+    counts = {
+        "vertices": "sum(listed)",
+        "edges": "sum(o)",
+        "dangling": "sum(listed) filter (where own_out = 0)",
+        "no_in_edge": "sum(listed) filter (where own_in = 0)",
+        "isolated": "sum(listed) filter (where own_out = 0 and own_in = 0)",
+        "self_loops": "sum(loops)",
+        "unknown_targets": "sum(i) filter (where listed = 0 or id is null)",
+        "max_out_degree": "max(own_out) filter (where listed > 0)",
+        "max_in_degree": "max(own_in) filter (where listed > 0)",
+    }
+    wanted = [c for c in counts if extended or c not in ("unknown_targets", "max_in_degree")]
+    return known.agg(*[F.expr(f"coalesce({counts[c]}, 0L)").alias(c) for c in wanted])
 
 
 def degree_histogram(vertices: DataFrame, edges: DataFrame) -> DataFrame:
