@@ -1,4 +1,4 @@
-"""The damped rank update as one Column expression (folded by Catalyst)."""
+"""Scores derived from ranks."""
 
 from __future__ import annotations
 
@@ -6,13 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def damped_rank(inflow: Column, dangling_mass: Column, n: int, alpha: float) -> Column:
-    """``alpha/N + (1 - alpha) * (inflow + D/N)`` in double precision."""
-    n_lit = F.lit(float(n))
-    a = F.lit(float(alpha))
-    return a / n_lit + (F.lit(1.0) - a) * (inflow + dangling_mass / n_lit)
-
-
 def score(rank: Column, n: int, digits: int = 6) -> Column:
     """``round(rank * N, digits)``, half away from zero, as a comparable score."""
     return F.round(rank * F.lit(float(n)), digits)

@@ -31,10 +31,10 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from surfrank.session import shuffle_partitions, work_dir
+from surfrank.session import delete_path, shuffle_partitions, work_dir
 
 
 @dataclass
@@ -49,8 +49,9 @@ class RankGraph:
     edges_view: str = ""
 
     def release(self) -> None:
-        """Drop the cached edges and their view once the final ranks are written."""
+        """Drop the cached edges, their view and the vertex table once the final ranks are written."""
         self.edges.unpersist()
+        delete_path(self.spark, f"{self.folder}/vertices")
         if self.edges_view:
             self.spark.catalog.dropTempView(self.edges_view)
 
@@ -191,14 +192,6 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str, schema: str | No
     return reader.parquet(path)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run wrote itself (an older iteration's ranks)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(jpath, True)
-
-
 def run_rank(
     g: RankGraph,
     *,
@@ -209,18 +202,19 @@ def run_rank(
     tol: float | None = None,
     stop: Callable[[IterationStats, DataFrame], bool] | None = None,
     on_iteration: Callable[[int, DataFrame], None] | None = None,
-    keep_all: bool = False,
 ) -> RankResult:
     """Run up to ``iterations`` steps; ``tol`` stops once the L1 change falls below it.
 
     ``stop`` is a custom stopping rule given the step's statistics and ranks. ``on_iteration``
     receives each materialised state (for example to save it as a checkpoint of a run).
+    A step's statistics are observed while its ranks are written, so they cost no job of their
+    own. Of the written states only the last one is kept. Without iterations the result holds
+    the start ranks.
     """
     spark = g.spark
     folder = f"{g.folder}/run-{uuid.uuid4().hex[:8]}"
     if g.n == 0:
-        empty = g.vertices.select("id", F.lit(0.0).alias("rank")).limit(0)
-        return RankResult(empty, 0, [], 0)
+        return RankResult(spark.createDataFrame([], "id BIGINT, rank DOUBLE"), 0, [], 0)
     state = _materialize(spark, initial_state(g, start), f"{folder}/iter=0")
     stats: list[IterationStats] = []
     done = 0
@@ -228,19 +222,18 @@ def run_rank(
     for t in range(1, iterations + 1):
         path = f"{folder}/iter={t}"
         view = f"surfrank_state_{uuid.uuid4().hex[:12]}"
-        state = _materialize(spark, _step_plan(g, state, alpha, view), path, STATE_SCHEMA)
+        plan = _step_plan(g, state, alpha, view)
+        if need_stats:
+            seen = Observation()
+            plan = plan.observe(seen, F.max("mass_in").alias("d"), F.sum("rank").alias("total"), F.sum("change").alias("l1"))
+        state = _materialize(spark, plan, path, STATE_SCHEMA)
         spark.catalog.dropTempView(view)
         done = t
-        if t >= 2 and not keep_all:
-            _remove(spark, f"{folder}/iter={t - 2}")
+        delete_path(spark, f"{folder}/iter={t - 1}")
         if on_iteration is not None:
             on_iteration(t, state)
         if need_stats:
-            row = state.agg(
-                F.coalesce(F.first("mass_in"), F.lit(0.0)).alias("d"),
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
-                F.coalesce(F.sum("change"), F.lit(0.0)).alias("l1"),
-            ).collect()[0]
+            row = seen.get
             st = IterationStats(t, float(row["d"]), float(row["total"]), float(row["l1"]))
             stats.append(st)
             if tol is not None and st.l1_change < tol:

@@ -148,13 +148,7 @@ def checkpoint_restart(spark: SparkSession, base: str, out: str | None = None) -
             ).write.mode("append").parquet(f"{target}/rank_runs")
             log.info("run %s: iteration %d committed", run_id, it)
 
-        steps = max(planned - c, 0)
-        if steps == 0:
-            from surfrank.operators.rank import initial_state
-
-            ranks = initial_state(g, start).select("id", "rank")
-        else:
-            ranks = run_rank(g, iterations=steps, alpha=alpha, start=start, on_iteration=save).ranks
+        ranks = run_rank(g, iterations=max(planned - c, 0), alpha=alpha, start=start, on_iteration=save).ranks
         results.append(
             ranks.select(
                 F.lit(run_id).alias("run_id"),
