@@ -22,64 +22,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surfrank.llm.license_texts import SHORT_NAMES, TEXTS
 from surfrank.llm.text_scan import text_chunks
 
 #: Phrases that are always reported, wherever their words stand in a row.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+_CC_VERSION = "(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?"
+
 #: Label, keywords of which a text must have one, and the license's name as words.
 LICENSES = [
     ("mit", "mit expat", "(?:mit|expat)"),
-    ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
-    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version| v)? ?1 1"),
-    ("agpl-3", "affero agpl agplv3", "(?:gnu )?(?:affero general public(?: license)?|agpl)(?: version| v)? ?3"),
-    ("lgpl-3", "lesser lgpl lgplv3", "(?:gnu )?(?:lesser general public(?: license)?|lgpl)(?: version| v)? ?3"),
-    ("lgpl-2.1", "lesser lgpl", "(?:gnu )?(?:lesser general public(?: license)?|lgpl)(?: version| v)? ?2 1"),
-    ("gpl-3", "gnu gpl gplv3", "(?:gnu )?(?:general public(?: license)?|gpl)(?: version| v)? ?3"),
-    ("gpl-2", "gnu gpl gplv2", "(?:gnu )?(?:general public(?: license)?|gpl)(?: version| v)? ?2"),
+    ("apache-2", "apache apachev2 apache2", "apache(?: software)?(?: license)?(?: ?v(?:ersion)?)? ?2(?: 0)?"),
+    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: ?v(?:ersion)?)? ?1 1"),
+    ("agpl-3", "affero agpl agplv3 agpl3", "(?:gnu )?(?:affero general public(?: license)?|agpl)(?: ?v(?:ersion)?)? ?3"),
+    ("lgpl-3", "lesser lgpl lgplv3 lgpl3", "(?:gnu )?(?:lesser general public(?: license)?|lgpl)(?: ?v(?:ersion)?)? ?3"),
+    ("lgpl-2.1", "lesser lgpl lgplv2 lgpl2", "(?:gnu )?(?:lesser general public(?: license)?|lgpl)(?: ?v(?:ersion)?)? ?2 1"),
+    ("gpl-3", "gnu gpl gplv3 gpl3", "(?:gnu )?(?:general public(?: license)?|gpl)(?: ?v(?:ersion)?)? ?3"),
+    ("gpl-2", "gnu gpl gplv2 gpl2", "(?:gnu )?(?:general public(?: license)?|gpl)(?: ?v(?:ersion)?)? ?2"),
     ("gpl", "gnu gpl", "(?:gnu general public|gnu gpl|gpl)"),
     ("gfdl", "gnu gfdl", "(?:gnu free documentation|gfdl)"),
     ("bsd-2-clause", "bsd freebsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("bsd", "bsd", "bsd"),
-    ("mpl-2", "mozilla mpl", "(?:mozilla public(?: license)?|mpl)(?: version| v)? ?2(?: 0)?"),
+    ("mpl-2", "mozilla mpl mplv2 mpl2", "(?:mozilla public(?: license)?|mpl)(?: ?v(?:ersion)?)? ?2(?: 0)?"),
     ("mpl", "mozilla mpl", "(?:mozilla public|mpl)"),
-    ("epl-2", "eclipse epl", "(?:eclipse public(?: license)?|epl)(?: version| v)? ?2(?: 0)?"),
+    ("epl-2", "eclipse epl eplv2 epl2", "(?:eclipse public(?: license)?|epl)(?: ?v(?:ersion)?)? ?2(?: 0)?"),
     ("epl", "eclipse epl", "(?:eclipse public|epl)"),
     ("eupl", "eupl european", "(?:european union public|eupl)"),
     ("cddl", "cddl", "(?:common development and distribution|cddl)"),
     ("cpl", "cpl", "(?:common public|cpl)"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "(?:zlib libpng|zlib)"),
-    ("bsl-1", "boost bsl", "(?:boost software|bsl)(?: license)?(?: version)?(?: 1 0)?"),
-    ("artistic-2", "artistic", "artistic(?: license)? 2(?: 0)?"),
+    ("bsl-1", "boost bsl bslv1", "(?:boost software|bsl)(?: license)?(?: ?v(?:ersion)?)?(?: ?1 0)?"),
+    ("artistic-2", "artistic artisticv2", "artistic(?: license)?(?: ?v(?:ersion)?)? ?2(?: 0)?"),
     ("artistic", "artistic", "artistic"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("unlicense", "unlicense", "unlicense"),
     ("postgresql", "postgresql", "postgresql"),
     ("python", "python psf", "(?:python software foundation|psf)"),
-    ("ofl-1.1", "ofl sil", "(?:sil open font|open font|ofl)(?: license)?(?: version)?(?: 1 1)?"),
+    ("ofl-1.1", "ofl sil", "(?:sil open font|open font|ofl)(?: license)?(?: ?v(?:ersion)?)?(?: ?1 1)?"),
     ("odbl", "odbl database", "(?:open database|odbl)"),
     ("cc0", "cc0 commons", "(?:cc0|creative commons zero)(?: 1 0)?"),
-    ("cc-by-nc-nd", "cc commons", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv\\w*)"),
-    ("cc-by-nc-sa", "cc commons", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)"),
-    ("cc-by-nc", "cc commons", "(?:cc by nc|creative commons attribution non ?commercial)"),
-    ("cc-by-nd", "cc commons", "(?:cc by nd|creative commons attribution no ?deriv\\w*)"),
-    ("cc-by-sa", "cc commons", "(?:cc by sa|creative commons attribution share ?alike)"),
-    ("cc-by", "cc commons", "(?:cc by|creative commons attribution)"),
-    ("proprietary", "reserved proprietary confidential", "(?:all rights reserved|proprietary and confidential)"),
+    ("cc-by-nc-nd", "cc commons", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv\\w*)" + _CC_VERSION),
+    ("cc-by-nc-sa", "cc commons", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)" + _CC_VERSION),
+    ("cc-by-nc", "cc commons", "(?:cc by nc|creative commons attribution non ?commercial)" + _CC_VERSION),
+    ("cc-by-nd", "cc commons", "(?:cc by nd|creative commons attribution no ?deriv\\w*)" + _CC_VERSION),
+    ("cc-by-sa", "cc commons", "(?:cc by sa|creative commons attribution share ?alike)" + _CC_VERSION),
+    ("cc-by", "cc commons", "(?:cc by|creative commons attribution)" + _CC_VERSION),
+    ("proprietary", "proprietary", "proprietary(?: and confidential)?"),
 ]
 
 #: Kinds of rule in order of priority: name, strength, and the pattern around a license's name.
 KINDS = [
     ("tag", 1.0, "spdx license identifier {0}"),
-    ("grant", 0.95, "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?{0}(?: licen[sc]e)?"),
+    ("grant", 0.95, "(?:licensed|released|distributed|available|published|provided) under (?:the |an? )?(?:terms of (?:the )?)?{0}(?: licen[sc]e)?"),
     ("terms", 0.9, "(?:subject to|governed by|in accordance with|see) the (?:terms of the )?{0}(?: licen[sc]e)?"),
     ("statement", 0.85, "licen[sc]e {0}"),
     ("name", 0.7, "(?:the )?{0} licen[sc]e"),
-    ("mention", 0.5, "under (?:the )?{0}"),
+    ("mention", 0.5, "under (?:the |an? )?{0}"),
+    ("link", 0.9, "opensource org licen[sc]es? {0}"),
 ]
+TEXT_STRENGTH, SHORT_STRENGTH = 0.95, 0.5
 
 _WORD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 _RESULT = (
@@ -91,12 +96,14 @@ _RESULT = (
 @lru_cache(maxsize=1)
 def rules() -> dict[bytes, list[tuple[int, str, str, float, re.Pattern[bytes]]]]:
     """By keyword: the rules it admits, as (priority, label, kind, strength, pattern)."""
+    named = [(label, keywords, kind, strength, around.format(name)) for kind, strength, around in KINDS for label, keywords, name in LICENSES]
+    texts = [(label, keyword, "text", TEXT_STRENGTH, pattern) for label, keyword, pattern in TEXTS]
+    short = [(label, keywords, "short name", SHORT_STRENGTH, pattern) for label, keywords, pattern in SHORT_NAMES]
     out: dict[bytes, list] = {}
-    for k, (kind, strength, around) in enumerate(KINDS):
-        for i, (label, keywords, name) in enumerate(LICENSES):
-            rule = (k * len(LICENSES) + i, label, kind, strength, re.compile(f" {around.format(name)}(?= )".encode()))
-            for word in keywords.split():
-                out.setdefault(word.encode(), []).append(rule)
+    for priority, (label, keywords, kind, strength, pattern) in enumerate(named + texts + short):
+        expression = re.compile(f" {pattern}(?= )".encode().replace(b'"', rb"[\x80-\xff]*"))
+        for word in keywords.split():
+            out.setdefault(word.encode(), []).append((priority, label, kind, strength, expression))
     return out
 
 

@@ -157,6 +157,49 @@ def test_license_rules():
     assert len(license_scan.KINDS) * len(license_scan.LICENSES) > 200
 
 
+BSD = """Copyright (c) 2020, The Authors. All rights reserved.
+ * Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+ * conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and
+ * the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+ * conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+ADVERTISING = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization. "
+NEITHER = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+
+
+@pytest.mark.parametrize("labels, text", [
+    ("mit", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction'),
+    ("mit", "THE SOFTWARE IS PROVIDED “AS IS”, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd-2-clause", BSD + AS_IS),
+    ("bsd-3-clause", BSD + "3. " + NEITHER + AS_IS),
+    ("bsd-4-clause", BSD + ADVERTISING + "4. " + NEITHER + AS_IS),
+    ("bsd-2-clause,bsd-3-clause", BSD + AS_IS + BSD + NEITHER + AS_IS),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("gpl-3", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("lgpl-2.1", "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("gpl-2", "This file is distributed under the terms of version 2 of the GNU General Public License."),
+    ("gpl-3", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("gpl-3", "released under the GPLv3"),
+    ("gpl-2", "Licensed under GPLv2 or later."),
+    ("lgpl-3", "This library is LGPLv3."),
+    ("apache-2", "licensed under Apachev2"),
+    ("mpl-2", "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nc-nd", "https://creativecommons.org/licenses/by-nc-nd/4.0/"),
+    ("proprietary", "© 2021 Example Press. All rights reserved."),
+])
+def test_license_texts_are_known_without_their_titles(labels, text):
+    assert license_scan.scan_text(text.encode())[5] == labels
+
+
+def test_every_license_sentence_has_its_keyword():
+    for label, keyword, pattern in license_scan.TEXTS:
+        assert re.search(rf"\b{keyword}\b", pattern), (label, keyword)
+
+
 def test_fingerprints_recover_what_differs(docs):
     pairs = docs.withColumn("other", F.concat(F.coalesce("text", F.lit("")), F.lit("\nappended line"))).withColumn("same", F.col("text"))
     for r in fingerprints.compare_versions(pairs, "doc_id", "text", ["other", "same"]).collect():
