@@ -3,6 +3,9 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents that the step
 before it kept, and the folder of input tables, and returns documents with the same columns;
 the last one returns the place of every document in the training sequences.
+
+Document ids may repeat or be null. So the first step gives every row a key of its own, which
+is saved with its result, and the later ones tell rows apart by that key.
 """
 
 from __future__ import annotations
@@ -20,23 +23,27 @@ from surfrank.session import Workspace
 
 #: A passage of some 45 words; shorter repeats are left alone.
 REPEATED_BYTES = 256
+#: The column with the key of a row.
+ROW = "row_key"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on all labels, rejects."""
+    """Drop documents that the quality classifier, trained on all labels, rejects; give the others a key."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(quality_score(spark, F.col("text"), model) >= 0.5)
+    return docs.where(quality_score(spark, F.col("text"), model) >= 0.5).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies: five-word shingles, similarity 0.8."""
-    copies = near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, that with the smallest id: five-word shingles, similarity 0.8."""
+    groups = near_duplicates(docs, id_column=ROW).select(F.col("id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(f"first.{ROW}").hint("shuffle_hash"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out of the texts that occur more than once in the corpus."""
-    left = remove_repeats(docs, length=REPEATED_BYTES, characters=True)
+    left = remove_repeats(docs, id_column=ROW, length=REPEATED_BYTES, characters=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text).cast("long")).otherwise(F.col("row.n_chars"))}
     return left.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
@@ -44,8 +51,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW)
+    return docs.join(leaks.select(F.col("id").alias(ROW)).distinct().hint("shuffle_hash"), ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from surfrank.llm import (
     byte_files, decontamination, fingerprints, license_scan, near_dedup, packing, quality, repeated_text, token_counts, tokens, toxicity, warc,
 )
@@ -148,6 +149,18 @@ def test_leaks_are_found_and_clean_documents_left(spark, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def test_pipeline_tells_rows_with_repeated_and_null_ids_apart(spark, scratch):
+    good, other, leaked, item = _words(150, 31), _words(150, 32), _words(90, 33), _words(60, 34)
+    rows = [(1, good), (1, good), (None, good), (2, good + " end"), (2, other), (None, leaked + " " + item), (None, _words(80, 35))]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    docs.withColumn(corpus_pipeline.ROW, F.monotonically_increasing_id()).write.parquet(f"{scratch}/keyed")
+    docs = spark.read.parquet(f"{scratch}/keyed")
+    for stage in (corpus_pipeline.keep_one_of_each, corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_leaked_documents):
+        docs = stage(spark, docs, scratch)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == sorted([(1, good), (2, other), (0, rows[-1][1])])
+
+
 def test_license_rules():
     scan = lambda t: license_scan.scan_text(t.encode())
     assert scan("Released under the MIT License. Also CC BY-NC 4.0")[:7] == (11, 2, 1, 6, "cc-by-nc,mit", "cc-by-nc,mit", 1.0)
