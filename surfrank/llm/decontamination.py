@@ -1,21 +1,23 @@
 """Documents that contain benchmark items, found with DataFrame and SQL functions only.
 
 Texts are compared by shingles of five words; words are runs of letters and digits in lower
-case. A benchmark item leaks into a document if some stretch of the document as long as the
-item has a weighted Jaccard similarity of at least 0.8 with it, where a shingle's weight is
+case. A benchmark item leaks into a document if some stretch of the document, at most as long as the
+item, has a weighted Jaccard similarity of at least 0.8 with it, where a shingle's weight is
 the number of times it occurs.
 
 1. A stretch that similar shares shingles with the item. Shared shingles on one diagonal
    (the same distance between their places in the document and in the item) belong to one
    alignment, and a best stretch starts at the first of them. So every document is scanned
-   once for shingles of the benchmark, and few stretches are cut out.
+   once for shingles of the benchmark, and few stretches are cut out: one as long as the
+   item, and one that ends with the diagonal if an excerpt of the item may end there.
 2. Equal stretches are merged, however many documents hold them, and get a SimHash
    fingerprint of 64 bits.
 3. Fingerprints are split into one block more than the radius allows bits to differ, so that
    two fingerprints within the radius agree in some block. They are joined on the block and
    the length. The radius lies five standard deviations above the mean distance of texts at
    the threshold.
-4. The exact similarity decides.
+4. The exact similarity decides. A stretch counts up to where it is most similar, so what
+   follows an excerpt does not matter.
 
 Null or empty texts, and items of fewer than five words, match nothing. Rows that repeat an
 id are searched one by one and reported once; rows with a null id are not reported. Repeated
@@ -59,11 +61,15 @@ def _blocks(bits: str) -> Column:
 
 
 def _similarity(a: str, b: str) -> Column:
-    """Weighted Jaccard similarity of two arrays: common occurrences over all occurrences."""
-    common = F.expr(
-        f"aggregate(array_distinct({a}), 0, (n, x) -> n + least(size(filter({a}, y -> y = x)), size(filter({b}, y -> y = x))))"
+    """The best weighted Jaccard similarity of a beginning of array ``a`` with array ``b``, and its size.
+
+    Common occurrences are divided by all occurrences. The best beginning ends at a common one.
+    """
+    times = f"size(filter(slice({a}, 1, i), y -> y = element_at({a}, i))) <= size(filter({b}, y -> y = element_at({a}, i)))"
+    return F.expr(
+        f"""array_max(transform(filter(sequence(1, size({a})), i -> {times}),
+            (i, k) -> struct((k + 1) / (i + size({b}) - k - 1) as similarity, i as size)))"""
     )
-    return common / (F.size(a) + F.size(b) - common)
 
 
 def find_leaks(
@@ -85,12 +91,14 @@ def find_leaks(
     source = docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(F.col(f"`{text_column}`")).alias("copy"), F.col(f"`{text_column}`").alias("text"))
     scanned = source.where("id is not null").select("id", "copy", F.posexplode(shingles(F.col("text"))).alias("at", "gram"))
     shared = scanned.join(F.broadcast(grams) if small else grams, "gram")
-    starts = shared.groupBy("id", "copy", "length", (F.col("at") - F.col("place")).alias("diagonal")).agg(F.min("at").alias("at"))
-    listed = starts.groupBy("id", "copy").agg(F.collect_set(F.struct("at", "length")).alias("starts"))
+    starts = shared.groupBy("id", "copy", "length", (F.col("at") - F.col("place")).alias("diagonal")).agg(F.min("at").alias("at"), (F.max("at") - F.min("at") + 1).alias("span"))
+    sizes = F.when(F.col("span") >= THRESHOLD * F.col("length"), F.array("length", "span")).otherwise(F.array("length"))
+    sized = starts.withColumn("size", F.explode(F.array_distinct(sizes)))
+    listed = sized.groupBy("id", "copy").agg(F.collect_set(F.struct("at", "length", "size")).alias("starts"))
     cut = (
         source.join(listed.hint("shuffle_hash"), ["id", "copy"])
         .select("id", shingles(F.col("text")).alias("grams"), "starts")
-        .select("id", F.explode(F.expr("transform(starts, s -> struct(s.at, s.length, slice(grams, s.at + 1, s.length) as grams))")).alias("s"))
+        .select("id", F.explode(F.expr("transform(starts, s -> struct(s.at, s.length, slice(grams, s.at + 1, s.size) as grams))")).alias("s"))
         .select("id", "s.*")
         .withColumn("stretch", F.xxhash64("grams"))
     )
@@ -100,11 +108,11 @@ def find_leaks(
     right = items.withColumn("item_bits", fingerprint("wanted")).withColumn("key", F.explode(_blocks("item_bits")))
     near = left.join(right, ["length", "key"]).where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
     pairs = near.groupBy("stretch", "length", "item").agg(F.first("grams").alias("grams"), F.first("wanted").alias("wanted"))
-    matches = pairs.withColumn("similarity", _similarity("grams", "wanted")).where(F.col("similarity") >= THRESHOLD)
-    found = cut.select("id", "at", "length", "stretch").join(matches.select("stretch", "length", "item", "similarity"), ["stretch", "length"])
-    best = found.groupBy("id", "item").agg(F.min(F.struct((-F.col("similarity")).alias("rank"), "at", "length")).alias("best"))
+    matches = pairs.withColumn("best", _similarity("grams", "wanted")).select("stretch", "length", "item", "best.*").where(F.col("similarity") >= THRESHOLD)
+    found = cut.select("id", "at", "length", "stretch").join(matches, ["stretch", "length"])
+    best = found.groupBy("id", "item").agg(F.min(F.struct((-F.col("similarity")).alias("rank"), "at", "size")).alias("best"))
     return best.select(
-        "id", "item", F.col("best.at").cast("long").alias("first_word"), (F.col("best.length") + SHINGLE_WORDS - 1).alias("n_words"), (-F.col("best.rank")).alias("similarity")
+        "id", "item", F.col("best.at").cast("long").alias("first_word"), (F.col("best.size") + SHINGLE_WORDS - 1).alias("n_words"), (-F.col("best.rank")).alias("similarity")
     )
 
 

@@ -149,6 +149,15 @@ def test_leaks_are_found_and_clean_documents_left(spark, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def test_excerpt_is_as_similar_in_the_middle_as_at_the_end(spark):
+    item = _words(60, 41)
+    excerpt = " ".join(item.split()[:50])
+    texts = [_words(30, 42) + " " + excerpt, _words(30, 42) + " " + excerpt + " " + _words(80, 43)]
+    docs, items = (spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (texts, [item]))
+    found = decontamination.find_leaks(docs, items, item_column="doc_id").orderBy("id").collect()
+    assert [(r["id"], r["first_word"], r["n_words"], round(r["similarity"], 3)) for r in found] == [(0, 30, 50, 0.821), (1, 30, 50, 0.821)]
+
+
 def test_pipeline_tells_rows_with_repeated_and_null_ids_apart(spark, scratch):
     good, other, leaked, item = _words(150, 31), _words(150, 32), _words(90, 33), _words(60, 34)
     rows = [(1, good), (1, good), (None, good), (2, good + " end"), (2, other), (None, leaked + " " + item), (None, _words(80, 35))]
