@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surfrank.operators import graph as G
+from surfrank.operators.ordering import running_totals
 from surfrank.operators.rank import run_rank
 from surfrank.plans.follow_graph import account_vertices, follow_edges, follow_rank_graph
 from surfrank.session import path_exists, work_dir
@@ -174,7 +175,7 @@ def checkpoint_rank_quantiles(spark: SparkSession, base: str, accuracy: int = 10
 
     One row per ``(run_id, iteration)``: the vertex count, the median, 90th and 99th
     percentile and the maximum of the saved ranks, and ``top_share``, the largest rank as a
-    share of the checkpoint's total. Percentiles come from ``percentile_approx`` (a
+    share of the checkpoint's total (null if that is 0). Percentiles come from ``percentile_approx`` (a
     mergeable sketch per group, so a run with most of the rows is still aggregated map-side);
     with ``accuracy`` 10,000 the returned value's position is within 1/10,000 of the group
     size of the exact one.
@@ -190,5 +191,22 @@ def checkpoint_rank_quantiles(spark: SparkSession, base: str, accuracy: int = 10
     return agg.select(
         "run_id", "iteration", "vertices",
         F.col("q")[0].alias("p50_rank"), F.col("q")[1].alias("p90_rank"), F.col("q")[2].alias("p99_rank"),
-        "max_rank", (F.col("max_rank") / F.col("total")).alias("top_share"),
+        "max_rank", F.try_divide("max_rank", "total").alias("top_share"),
+    )
+
+
+def rank_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Rank and share of the rank mass at each percentile of every saved checkpoint.
+
+    ``scaled_rank`` is the rank at the percentile times the number of vertices, so 1 is what
+    every vertex would hold if all had the same; ``mass_share`` is the part of the checkpoint's
+    ranks held up to there, null if they sum to 0. Both are exact: the ranks are put in order
+    over range partitions, so a run with most of the rows is spread over many tasks.
+    """
+    group = ["run_id", "iteration"]
+    ordered = running_totals(checkpoint_rows(spark, base), group, ["rank", "vertex_id"], "rank")
+    wanted = F.explode(F.expr("filter(sequence(1, 100), p -> (p * group_rows + 99) div 100 = position)")).alias("percentile")
+    return ordered.select(*group, wanted, "rank", "group_rows", "total", "group_total").select(
+        *group, "percentile", (F.col("rank") * F.col("group_rows")).alias("scaled_rank"),
+        F.try_divide("total", "group_total").alias("mass_share"),
     )
