@@ -9,7 +9,8 @@ number of vertices::
 
 ``weight(u, v)`` is ``m(u, v) / out(u)`` when messages are normalised and ``m(u, v)``
 otherwise, where ``m`` is the multiplicity of the edge and ``out(u)`` counts every edge of
-``u`` -- also edges to ids that are not vertices. Rank sent to such ids is lost.
+``u`` -- also edges to ids that are not vertices. Rank sent to such ids is lost. With restart
+shares, ``share(v)`` takes the place of both ``1 / N``: walks begin anew at chosen vertices.
 
 Physical design (see ``explain`` of one step):
 
@@ -42,11 +43,12 @@ class RankGraph:
     """A graph prepared for ranking: vertex flags and persisted weighted edges."""
 
     spark: SparkSession
-    vertices: DataFrame  # id BIGINT, dangling BOOLEAN
+    vertices: DataFrame  # id BIGINT, dangling BOOLEAN, with restart shares also share DOUBLE
     edges: DataFrame  # src BIGINT, dst BIGINT, weight DOUBLE; hash-partitioned by src
     n: int
     folder: str
     edges_view: str = ""
+    restarts: bool = False
 
     def release(self) -> None:
         """Drop the cached edges, their view and the vertex table once the final ranks are written."""
@@ -79,6 +81,7 @@ def prepare_graph(
     normalize: bool = True,
     unique_vertices: bool = False,
     simple: bool = False,
+    restart: DataFrame | None = None,
     job: str = "rank",
 ) -> RankGraph:
     """Build the static part of a ranking run.
@@ -88,7 +91,8 @@ def prepare_graph(
     de-duplication into the same shuffle). Edges whose ``src`` is not a vertex carry no
     rank and drop out in the first join of each step; edges to unknown ids keep counting
     toward ``out(src)`` and their contributions are discarded when the inflow meets the
-    vertices.
+    vertices. ``restart`` has one row ``id, share`` for each vertex at which walks begin anew;
+    without it they begin at all vertices alike.
     """
     spark = vertices.sparkSession
     parts = shuffle_partitions(spark)
@@ -119,37 +123,46 @@ def prepare_graph(
 
     senders = weighted.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     flags = v.join(senders, "id", "left").select("id", F.col("has_out").isNull().alias("dangling"))
+    if restart is not None:
+        flags = flags.join(restart.select("id", "share"), "id", "left").fillna(0.0, ["share"])
     flags_path = f"{folder}/vertices"
     flags.write.mode("overwrite").parquet(flags_path)
     vflags = spark.read.parquet(flags_path)
     n = vflags.count()
     edges_view = f"surfrank_edges_{uuid.uuid4().hex[:12]}"
     weighted.createOrReplaceTempView(edges_view)
-    return RankGraph(spark, vflags, weighted, n, folder, edges_view)
+    return RankGraph(spark, vflags, weighted, n, folder, edges_view, restart is not None)
 
 
-STATE_SCHEMA = "id BIGINT, dangling BOOLEAN, rank DOUBLE, mass_in DOUBLE, change DOUBLE"
+STATE_SCHEMA = "id BIGINT, dangling BOOLEAN, rank DOUBLE{share}, mass_in DOUBLE, change DOUBLE"
 
 STEP_SQL = """
-WITH st AS (SELECT id, dangling, rank FROM {state}),
+WITH st AS (SELECT id, dangling, rank{share} FROM {state}),
 mass AS (SELECT COALESCE(SUM(rank), 0.0D) AS mass_in FROM st WHERE dangling),
 msgs AS (
-  SELECT e.dst AS id, s.rank * e.weight AS c, CAST(NULL AS INT) AS d, CAST(NULL AS DOUBLE) AS prev
+  SELECT e.dst AS id, s.rank * e.weight AS c, CAST(NULL AS INT) AS d, CAST(NULL AS DOUBLE) AS prev{no_share}
   FROM {edges} e JOIN st s ON e.src = s.id
   UNION ALL
-  SELECT id, 0.0D AS c, CAST(dangling AS INT) AS d, rank AS prev FROM st
+  SELECT id, 0.0D AS c, CAST(dangling AS INT) AS d, rank AS prev{share} FROM st
 ),
 summed AS (
-  SELECT id, SUM(c) AS inflow, MAX(d) AS d, MAX(prev) AS prev FROM msgs GROUP BY id HAVING MAX(d) IS NOT NULL
+  SELECT id, SUM(c) AS inflow, MAX(d) AS d, MAX(prev) AS prev{max_share} FROM msgs GROUP BY id HAVING MAX(d) IS NOT NULL
 ),
 stepped AS (
   SELECT /*+ BROADCAST(mass) */ id, d = 1 AS dangling,
-         {alpha} / {n} + (1.0D - {alpha}) * (inflow + mass_in / {n}) AS rank, mass_in, prev
+         {teleport} + (1.0D - {alpha}) * (inflow + {spread}) AS rank{share}, mass_in, prev
   FROM summed CROSS JOIN mass
 )
-SELECT id, dangling, rank, mass_in, ABS(rank - prev) AS change FROM stepped
+SELECT id, dangling, rank{share}, mass_in, ABS(rank - prev) AS change FROM stepped
 """
 
+#: What a step takes from each vertex: the same part of everything, or its restart share.
+UNIFORM = {"share": "", "no_share": "", "max_share": "", "teleport": "{alpha} / {n}", "spread": "mass_in / {n}"}
+RESTARTS = {
+    "share": ", share", "no_share": ", CAST(NULL AS DOUBLE) AS share", "max_share": ", MAX(share) AS share",
+    "teleport": "{alpha} * share", "spread": "mass_in * share",
+}
+
 
 def _dlit(x: float) -> str:
     return f"CAST({float(x)!r} AS DOUBLE)"
@@ -172,17 +185,19 @@ def _step_plan(g: RankGraph, state: DataFrame, alpha: float, view: str | None =
     spark = g.spark
     state_view = view or f"surfrank_state_{uuid.uuid4().hex[:12]}"
     state.createOrReplaceTempView(state_view)
-    sql = STEP_SQL.format(state=state_view, edges=g.edges_view, alpha=_dlit(alpha), n=_dlit(g.n))
-    return spark.sql(sql)
+    numbers = {"alpha": _dlit(alpha), "n": _dlit(g.n)}
+    parts = {k: v.format(**numbers) for k, v in (RESTARTS if g.restarts else UNIFORM).items()}
+    return spark.sql(STEP_SQL.format(state=state_view, edges=g.edges_view, **numbers, **parts))
 
 
 def initial_state(g: RankGraph, start: DataFrame | None = None) -> DataFrame:
     """Uniform ``1/N`` start, or the given ``(id, rank)`` with 0 for vertices it lacks."""
+    share = ["share"] if g.restarts else []
     if start is None:
-        return g.vertices.select("id", "dangling", F.lit(1.0 / g.n).alias("rank"))
+        return g.vertices.select("id", "dangling", F.lit(1.0 / g.n).alias("rank"), *share)
     s = start.select(F.col("id").cast("bigint").alias("id"), F.col("rank").cast("double").alias("rank"))
     return g.vertices.join(s, "id", "left").select(
-        "id", "dangling", F.coalesce("rank", F.lit(0.0)).alias("rank")
+        "id", "dangling", F.coalesce("rank", F.lit(0.0)).alias("rank"), *share
     )
 
 
@@ -216,6 +231,7 @@ def run_rank(
     if g.n == 0:
         return RankResult(spark.createDataFrame([], "id BIGINT, rank DOUBLE"), 0, [], 0)
     state = _materialize(spark, initial_state(g, start), f"{folder}/iter=0")
+    schema = STATE_SCHEMA.format(share=", share DOUBLE" if g.restarts else "")
     stats: list[IterationStats] = []
     done = 0
     need_stats = trace or tol is not None or stop is not None
@@ -226,7 +242,7 @@ def run_rank(
         if need_stats:
             seen = Observation()
             plan = plan.observe(seen, F.max("mass_in").alias("d"), F.sum("rank").alias("total"), F.sum("change").alias("l1"))
-        state = _materialize(spark, plan, path, STATE_SCHEMA)
+        state = _materialize(spark, plan, path, schema)
         spark.catalog.dropTempView(view)
         done = t
         delete_path(spark, f"{folder}/iter={t - 1}")

@@ -17,6 +17,7 @@ from surfrank.plans import (
     legacy_adjacency,
     run_checkpoints,
     similar_audiences,
+    suspicion,
 )
 from surfrank.streaming import jobs as streaming_jobs
 
@@ -30,6 +31,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rank_unnormalized": follow_graph.rank_unnormalized,
     "rank_undamped": follow_graph.rank_undamped,
     "approx_rank": follow_graph.approx_rank,
+    "rank_contributors": follow_graph.rank_contributors,
+    "suspicion_rank": suspicion.suspicion_rank,
     "graph_vertices": follow_graph.graph_vertices,
     "out_degrees": follow_graph.out_degrees,
     "in_degrees": follow_graph.in_degrees,

@@ -18,6 +18,8 @@ from surfrank.operators.rank import (
     run_rank,
     trace_frame,
 )
+from surfrank.operators.paths import best_of_each
+from surfrank.session import Workspace
 from surfrank.sources import tables
 from surfrank.sources.rank_text import rank_lines, write_rank_text
 
@@ -103,6 +105,26 @@ def rank_trace(spark: SparkSession, base: str) -> DataFrame:
     return trace_frame(spark, res.trace)
 
 
+def rank_contributors(spark: SparkSession, base: str, count: int = 10) -> DataFrame:
+    """The followers that passed each account most of its rank in the last of ten steps.
+
+    ``account_id, place, follower_id, contribution`` with the contribution as a score: the rank
+    that came along the follow, times the number of accounts. Each task keeps the best
+    followers of an account before they are brought together, so a hot account is no burden.
+    """
+    g = follow_rank_graph(spark, base)
+    before = run_rank(g, iterations=ITERATIONS - 1, alpha=ALPHA).ranks
+    passed = g.edges.join(before, F.col("src") == F.col("id")).join(account_vertices(spark, base).select(F.col("id").alias("dst")), "dst", "left_semi")
+    rows = passed.select(
+        F.col("dst").alias("account_id"), F.col("src").alias("follower_id"),
+        score((1 - ALPHA) * F.col("rank") * F.col("weight"), g.n).alias("contribution"),
+    )
+    best = best_of_each(rows, "account_id", [F.desc("contribution"), F.asc("follower_id")], count)
+    result = Workspace(spark, "contributors").save(best.select("account_id", "place", "follower_id", "contribution"), "best")
+    g.release()
+    return result
+
+
 def top_ranked_accounts(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The ``k`` accounts with the highest ``round(rank * N, 6)``; ties by account id.
 
