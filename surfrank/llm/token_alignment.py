@@ -39,7 +39,7 @@ PIECES = "piece_bpe_32k.model"
 #: Characters of a range; longer texts are cut.
 RANGE_CHARS = 32_768
 #: Characters whose links are summed up together.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 #: Fragments that one task composes.
 FAN_IN = 16
 
@@ -69,13 +69,25 @@ class Vocabularies:
     def pairs(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ends of both sides over the same bytes, where links end, and the id pair of each link."""
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
-        ends = np.union1d(ends_a, ends_b)
+        ends = _merged(ends_a, ends_b)
+        ends = ends[np.append(ends[:-1] != ends[1:], True)[: len(ends)]]
         return ends_a, ends_b, ends, a[np.searchsorted(ends_a, ends)] * len(self.length_b) + b[np.searchsorted(ends_b, ends)]
 
     def one_group(self, a: list[int], b: list[int]) -> str:
         return ",".join(map(str, a)) + "|" + ",".join(map(str, b)) + ";"
 
 
+def _merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Both rising sequences as one; a stable sort merges them in one pass."""
+    return np.sort(np.concatenate([one, other]), kind="stable")
+
+
+def _common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """What two strictly rising sequences share."""
+    both = _merged(one, other)
+    return both[1:][both[1:] == both[:-1]]
+
+
 @lru_cache(maxsize=1)
 def vocabularies(bytes_vocabulary: str, piece_model: bytes) -> Vocabularies:
     """The tokenizers, built once in each worker."""
@@ -133,7 +145,7 @@ def _open_ends(v: Vocabularies, row: dict, a: np.ndarray, b: np.ndarray) -> tupl
     own_a, own_b = (ends_a > row["low"]) & (ends_a <= row["high"]), (ends_b > row["low"]) & (ends_b <= row["high"])
     a, b, ends_a, ends_b = a[own_a], b[own_b], ends_a[own_a], ends_b[own_b]
     row |= {"n_a": len(a), "n_b": len(b)}
-    cuts = np.intersect1d(ends_a, ends_b)
+    cuts = _common(ends_a, ends_b)
     row["has_cut"] = bool(len(cuts)) or row["part"] == 0
     first = 0 if row["part"] == 0 else cuts[0] if len(cuts) else 0
     last = cuts[-1] if len(cuts) else 0
@@ -154,14 +166,15 @@ def _align_block(v: Vocabularies, rows: list[dict]) -> list[dict]:
     if v.length_a[a].sum() != v.length_b[b].sum():
         raise ValueError("the tokenizers change a text in different ways")
     ends_a, ends_b, ends, links = v.pairs(a, b)
-    cuts = np.intersect1d(ends_a, ends_b)
+    cuts = _common(ends_a, ends_b)
     group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
     # Tokens in written order: the A ids of a group, then its B ids.
     place_a = np.arange(len(a)) + np.searchsorted(group_b, group_a)
     place_b = np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")
     written = np.empty(len(a) + len(b), np.int64)
-    written[place_a] = 2 * a + np.isin(ends_a, cuts)
-    written[place_b] = 2 * (b + v.side) + np.isin(ends_b, cuts)
+    last_a, last_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
+    last_a[np.searchsorted(ends_a, cuts)] = last_b[np.searchsorted(ends_b, cuts)] = True
+    written[place_a], written[place_b] = 2 * a + last_a, 2 * (b + v.side) + last_b
     at = 0
     stops = np.cumsum([v.length_a[x].sum() for x, _ in sides])
     for row, (x, y), low, high in zip(rows, sides, np.append(0, stops), stops):
