@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +115,8 @@ def scan_text(text: bytes) -> tuple:
     if not gate:
         return len(split), 0, None, None, "", "", 0.0, []
     joined = b" " + b" ".join(split) + b" "
-    word = lambda at: joined.count(b" ", 0, at)
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    word = lambda at: int(np.searchsorted(spaces, at))
     starts, base = [], set()
     for phrase, label in BASE_PHRASES.items():
         at = joined.find(needle := f" {phrase} ".encode())
@@ -124,14 +126,16 @@ def scan_text(text: bytes) -> tuple:
             at = joined.find(needle, at + 1)
     found = []
     for priority, label, kind, strength, pattern in {r[0]: r for w in gate for r in rules()[w]}.values():
-        found += ((m.start() - m.end(), priority, m.start(), m.end(), label, kind, strength) for m in pattern.finditer(joined))
-    taken: list[tuple] = []
+        found += ((m.start(), -m.end(), priority, label, kind, strength) for m in pattern.finditer(joined))
+    # In this order a hit lies within an earlier one exactly if it ends no later than the farthest end so far.
+    taken, reach = [], -1
     for hit in sorted(found):
-        if not any(t[2] <= hit[2] and hit[3] <= t[3] for t in taken):
+        if -hit[1] > reach:
             taken.append(hit)
-    labels = base | {t[4] for t in taken}
-    score = max([1.0 * bool(base), *(t[6] for t in taken)])
-    detections = [{"label": t[4], "kind": t[5], "first_word": word(t[2]), "n_words": joined.count(b" ", t[2], t[3])} for t in sorted(taken, key=lambda t: t[2])]
+            reach = -hit[1]
+    labels = base | {t[3] for t in taken}
+    score = max([1.0 * bool(base), *(t[5] for t in taken)])
+    detections = [{"label": label, "kind": kind, "first_word": word(start), "n_words": word(-end) - word(start)} for start, end, _, label, kind, _ in taken]
     return len(split), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score, detections
 
 
