@@ -245,7 +245,7 @@ def near_duplicates(
         .where(once)
     )
     # A gain in common: members meet at the rarest one. All gains before it are differences, which limits its place.
-    gains = numbers.join(changed.select("head", "id", F.explode("gained").alias("gain")), ["head", "id"])
+    gains = changed.select(*numbers.columns, F.explode("gained").alias("gain"))
     # Gains found in one component only cannot be common to a pair that matters, so they count as differences.
     often = gains.groupBy("head", "gain").agg(F.count("*").alias("often"), F.min("component").alias("least"), F.max("component").alias("most"))
     often = often.where("least != most").select("head", "gain", "often")
