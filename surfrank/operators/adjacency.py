@@ -33,6 +33,26 @@ def to_edges(records: DataFrame) -> DataFrame:
     return records.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst"))
 
 
+def apply_follows(records: DataFrame, decided: DataFrame) -> DataFrame:
+    """Records after follows and unfollows, ``decided`` being one row ``src, dst, is_follow`` a pair.
+
+    A follow adds an id to the list if it is missing, an unfollow removes all its copies. A
+    vertex that follows but has no record gets one with a null rank. Only lists with changes are
+    taken apart, into one row per id, so that long lists and many changes cost no more than their
+    sum. All lists come out in ascending order.
+    """
+    touched = decided.select(F.col("src").alias("id")).distinct()
+    listed = records.join(touched, "id", "left_semi").select("id", F.explode("neighbors").alias("dst"), F.lit(None).cast("boolean").alias("is_follow"))
+    items = listed.union(decided.select("src", "dst", "is_follow")).groupBy("id", "dst").agg(
+        (F.count("*") - F.count("is_follow")).cast("int").alias("copies"), F.max("is_follow").alias("is_follow")
+    )
+    kept = F.when(F.col("is_follow").isNull(), F.col("copies")).when(F.col("is_follow"), F.greatest("copies", F.lit(1))).otherwise(0)
+    lists = items.groupBy("id").agg(F.flatten(F.collect_list(F.array_repeat("dst", kept))).alias("changed"))
+    known = records.select("id", "neighbors", "rank", F.lit(True).alias("recorded"))
+    both = known.join(lists, "id", "full").where("recorded or size(changed) > 0")
+    return both.select("id", F.array_sort(F.coalesce("changed", "neighbors")).alias("neighbors"), "rank")
+
+
 def to_lines(records: DataFrame) -> DataFrame:
     """``(id, line)`` in the ``id:n1,n2:rank`` grammar."""
     return records.select("id", format_line(F.col("id"), F.col("neighbors"), F.col("rank")).alias("line"))

@@ -35,7 +35,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from surfrank.session import delete_path, shuffle_partitions, work_dir
+from surfrank.session import delete_path, path_exists, shuffle_partitions, work_dir
 
 
 @dataclass
@@ -217,6 +217,7 @@ def run_rank(
     tol: float | None = None,
     stop: Callable[[IterationStats, DataFrame], bool] | None = None,
     on_iteration: Callable[[int, DataFrame], None] | None = None,
+    log: str | None = None,
 ) -> RankResult:
     """Run up to ``iterations`` steps; ``tol`` stops once the L1 change falls below it.
 
@@ -225,17 +226,24 @@ def run_rank(
     A step's statistics are observed while its ranks are written, so they cost no job of their
     own. Of the written states only the last one is kept. Without iterations the result holds
     the start ranks.
+
+    ``log`` names the folder of the states. A call with the folder of a run that was stopped
+    goes on from its last finished step, which gives the same ranks.
     """
     spark = g.spark
-    folder = f"{g.folder}/run-{uuid.uuid4().hex[:8]}"
+    folder = log or f"{g.folder}/run-{uuid.uuid4().hex[:8]}"
     if g.n == 0:
         return RankResult(spark.createDataFrame([], "id BIGINT, rank DOUBLE"), 0, [], 0)
-    state = _materialize(spark, initial_state(g, start), f"{folder}/iter=0")
     schema = STATE_SCHEMA.format(share=", share DOUBLE" if g.restarts else "")
     stats: list[IterationStats] = []
-    done = 0
+    done = next((t for t in range(iterations if log else 0, 0, -1) if path_exists(spark, f"{folder}/iter={t}/_SUCCESS")), 0)
+    found = done
+    if done:
+        state = spark.read.schema(schema).parquet(f"{folder}/iter={done}")
+    else:
+        state = _materialize(spark, initial_state(g, start), f"{folder}/iter=0")
     need_stats = trace or tol is not None or stop is not None
-    for t in range(1, iterations + 1):
+    for t in range(done + 1, iterations + 1):
         path = f"{folder}/iter={t}"
         view = f"surfrank_state_{uuid.uuid4().hex[:12]}"
         plan = _step_plan(g, state, alpha, view)
@@ -245,7 +253,8 @@ def run_rank(
         state = _materialize(spark, plan, path, schema)
         spark.catalog.dropTempView(view)
         done = t
-        delete_path(spark, f"{folder}/iter={t - 1}")
+        if t - 1 > found or not found:
+            delete_path(spark, f"{folder}/iter={t - 1}")
         if on_iteration is not None:
             on_iteration(t, state)
         if need_stats:

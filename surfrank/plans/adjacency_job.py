@@ -2,8 +2,9 @@
 
 The job reads ``id:neighbours:rank`` lines, sets malformed lines aside with their file, line
 number and reason, keeps one record per id, runs damped ranking from the stored ranks and
-writes adjacency text that is valid input again, so a stopped run can be resumed from its
-last output (4 steps then 6 steps equal 10 steps).
+writes adjacency text that is valid input again (4 steps then 6 steps equal 10 steps). The
+folder of a run also holds its records and its last finished step. A call with the folder of a
+stopped run goes on from there; use another folder for other input.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from surfrank.functions.adjacency_grammar import format_line, parse_lines
 from surfrank.operators import adjacency as A
+from surfrank.operators.events import latest_rows
 from surfrank.operators.rank import RankResult, prepare_graph, run_rank, trace_frame
-from surfrank.session import work_dir
+from surfrank.session import path_exists, work_dir
 from surfrank.sources import tables
 from surfrank.sources.adjacency_text import write_adjacency_text
 
@@ -62,6 +64,7 @@ def rank_adjacency(
     alpha: float = ALPHA,
     normalize: bool = True,
     trace: bool = False,
+    steps: str | None = None,
 ) -> tuple[DataFrame, RankResult]:
     """Rank deduplicated records from their stored ranks; keep each record's list.
 
@@ -69,7 +72,7 @@ def rank_adjacency(
     to ids without a record are lost; the start ranks are not rescaled.
     """
     g = prepare_graph(records.select("id"), A.to_edges(records), normalize=normalize, unique_vertices=True, job="adjacency-rank")
-    res = run_rank(g, iterations=iterations, alpha=alpha, start=records.select("id", "rank"), trace=trace)
+    res = run_rank(g, iterations=iterations, alpha=alpha, start=records.select("id", "rank"), trace=trace, log=steps)
     g.release()
     for st in res.trace:
         log.info("iteration %d: dangling mass %.17g, total %.17g", st.iteration, st.dangling_mass, st.total_mass)
@@ -84,18 +87,27 @@ def run_adjacency_job(
     *,
     iterations: int = ITERATIONS,
     alpha: float = ALPHA,
+    events: DataFrame | None = None,
 ) -> tuple[DataFrame, RankResult]:
     """The whole job over a DataFrame of ``file, line_no, line``.
 
     Writes ``out/quarantine`` (malformed lines with reason), ``out/records`` (one record per
-    id, Parquet) and ``out/adjacency`` (the result as adjacency text), and returns the
-    result records and the run's statistics.
+    id, Parquet), ``out/steps`` (the ranks after the last finished step) and ``out/adjacency``
+    (the result as adjacency text), and returns the result records and the statistics of the
+    steps made. With ``events``, the records are first brought up to date with these follows
+    and unfollows; new ones start with an equal share of the rank.
     """
-    parsed = parse_lines(lines, keep=("file", "line_no", "line"))
-    A.malformed(parsed).select("file", "line_no", "error", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
-    A.dedupe_records(A.well_formed(parsed)).write.mode("overwrite").parquet(f"{out}/records")
+    if not path_exists(spark, f"{out}/records/_SUCCESS"):
+        parsed = parse_lines(lines, keep=("file", "line_no", "line"))
+        A.malformed(parsed).select("file", "line_no", "error", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
+        current = A.dedupe_records(A.well_formed(parsed))
+        if events is not None:
+            current = A.apply_follows(current, latest_rows(events))
+        current.write.mode("overwrite").parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
-    ranked, res = rank_adjacency(records, iterations=iterations, alpha=alpha, trace=True)
+    if events is not None:
+        records = records.fillna(1 / max(records.count(), 1), ["rank"])
+    ranked, res = rank_adjacency(records, iterations=iterations, alpha=alpha, trace=True, steps=f"{out}/steps")
     ranked.write.mode("overwrite").parquet(f"{out}/ranked")
     result = spark.read.parquet(f"{out}/ranked")
     write_adjacency_text(result, f"{out}/adjacency")
@@ -125,17 +137,35 @@ def adjacency_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def adjacency_text_rank(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def adjacency_text_rank(
+    spark: SparkSession, path: str, out: str | None = None, iterations: int = ITERATIONS, alpha: float = ALPHA
+) -> DataFrame:
     """The ranking job over adjacency text files, such as an earlier run wrote to ``adjacency``."""
     target = out or work_dir(spark, "adjacency-job")
-    result, _ = run_adjacency_job(spark, adjacency_text_lines(spark, path), target)
+    result, _ = run_adjacency_job(spark, adjacency_text_lines(spark, path), target, iterations=iterations, alpha=alpha)
     return result.select("id", "neighbors", "rank")
 
 
-def adjacency_rank_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def adjacency_rank_job(
+    spark: SparkSession, base: str, out: str | None = None, iterations: int = ITERATIONS, alpha: float = ALPHA
+) -> DataFrame:
     """Ten damped steps from the stored ranks of the ``adjacency_lines`` table."""
     target = out or work_dir(spark, "adjacency-job")
-    result, _ = run_adjacency_job(spark, tables.adjacency_lines(spark, base), target)
+    result, _ = run_adjacency_job(spark, tables.adjacency_lines(spark, base), target, iterations=iterations, alpha=alpha)
+    return result.select("id", "neighbors", "rank")
+
+
+def adjacency_snapshot_refresh(
+    spark: SparkSession, base: str, out: str | None = None, snapshot: str | None = None, iterations: int = ITERATIONS, alpha: float = ALPHA
+) -> DataFrame:
+    """The next adjacency snapshot: the last one with later follows and unfollows, ranked on.
+
+    The last snapshot is the ``adjacency_lines`` table, or the adjacency text in the folder
+    ``snapshot``; the changes are those of the ``follow_events`` table.
+    """
+    lines = adjacency_text_lines(spark, snapshot) if snapshot else tables.adjacency_lines(spark, base)
+    target = out or work_dir(spark, "snapshot-refresh")
+    result, _ = run_adjacency_job(spark, lines, target, iterations=iterations, alpha=alpha, events=tables.follow_events(spark, base))
     return result.select("id", "neighbors", "rank")
 
 

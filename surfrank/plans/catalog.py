@@ -64,6 +64,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "write_adjacency_text": adjacency_job.write_adjacency_text_job,
     "adjacency_rank_job": adjacency_job.adjacency_rank_job,
     "adjacency_text_rank": adjacency_job.adjacency_text_rank,
+    "adjacency_snapshot_refresh": adjacency_job.adjacency_snapshot_refresh,
     "adjacency_rank_trace": adjacency_job.adjacency_rank_trace,
     "follows_to_adjacency_text": adjacency_job.follows_to_adjacency_text,
     "legacy_adjacency_rank": legacy_adjacency.legacy_adjacency_rank,

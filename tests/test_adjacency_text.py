@@ -105,3 +105,19 @@ def test_line_numbers_of_files_read_in_several_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert len(rows) == 5000 and all(r["line"].startswith(f"{r['line_no']}:") for r in rows)
+
+
+def test_stopped_job_continues_from_its_last_step(spark, scratch):
+    # Made-up snapshot and follow changes; vertex 9 has no record yet, an unfollow names no edge.
+    lines = spark.createDataFrame([("f", 1, "1:2,3,3:0.5"), ("f", 2, "2:1:0.3"), ("f", 3, "3::0.2"), ("f", 4, "x:1:1")], "file string, line_no long, line string")
+    rows = [(1, 1, 3, " Unfollow\n", 1), (2, 3, 1, "follow", 1), (3, 9, 1, "follow", 2), (4, 9, 2, "follow", 2), (5, 9, 2, "unfollow", 3), (6, 8, 1, "unfollow", 1), (7, 1, 2, "follow", 1)]
+    events = spark.createDataFrame(rows, "event_id long, follower_id long, followee_id long, action string, event_time int")
+    job = lambda name, n: run_adjacency_job(spark, lines, os.path.join(scratch, name), iterations=n, events=events)
+    whole, _ = job("whole", 7)
+    job("parts", 4)
+    resumed, made = job("parts", 7)
+    assert [s.iteration for s in made.trace] == [5, 6, 7]
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+    assert {r["id"]: r["neighbors"] for r in whole.collect()} == {1: [2], 2: [1], 3: [1], 9: [1]}
+    again = adjacency_text_lines(spark, os.path.join(scratch, "parts", "adjacency"))
+    assert again.count() == 4 and spark.read.parquet(os.path.join(scratch, "parts", "quarantine")).count() == 1
