@@ -64,6 +64,7 @@ class IterationStats:
     dangling_mass: float
     total_mass: float
     l1_change: float
+    max_change: float = 0.0
 
 
 @dataclass
@@ -87,8 +88,7 @@ def prepare_graph(
     """Build the static part of a ranking run.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` and is taken as a
-    multiset, or with ``simple`` as a set (repeated pairs count once; this folds the
-    de-duplication into the same shuffle). Edges whose ``src`` is not a vertex carry no
+    multiset, or with ``simple`` as a set (repeated pairs count once). Edges whose ``src`` is not a vertex carry no
     rank and drop out in the first join of each step; edges to unknown ids keep counting
     toward ``out(src)`` and their contributions are discarded when the inflow meets the
     vertices. ``restart`` has one row ``id, share`` for each vertex at which walks begin anew;
@@ -102,16 +102,12 @@ def prepare_graph(
     if not unique_vertices:
         v = v.distinct()
 
-    # One shuffle of the edges: by src. De-duplicating (src, dst), counting multiplicities
-    # and summing out-degrees by src need no further exchange, because
-    # hashpartitioning(src) already clusters every one of those keys.
-    by_src = edges.select(
+    # Repeated pairs are counted before the edges are dealt by src, at first within each task.
+    # So a source with a great share of the rows fills no task unless its pairs differ.
+    pairs = edges.select(
         F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst")
-    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).repartition(parts, "src")
-    if simple:
-        mult = by_src.dropDuplicates(["src", "dst"]).withColumn("m", F.lit(1).cast("bigint"))
-    else:
-        mult = by_src.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    mult = pairs.withColumn("m", F.lit(1).cast("bigint") if simple else F.col("m")).repartition(parts, "src")
     out = mult.groupBy("src").agg(F.sum("m").alias("out_degree"))
     weight = (F.col("m") / F.col("out_degree")) if normalize else F.col("m").cast("double")
     weighted = (
@@ -249,7 +245,7 @@ def run_rank(
         plan = _step_plan(g, state, alpha, view)
         if need_stats:
             seen = Observation()
-            plan = plan.observe(seen, F.max("mass_in").alias("d"), F.sum("rank").alias("total"), F.sum("change").alias("l1"))
+            plan = plan.observe(seen, F.max("mass_in").alias("d"), F.sum("rank").alias("total"), F.sum("change").alias("l1"), F.max("change").alias("most"))
         state = _materialize(spark, plan, path, schema)
         spark.catalog.dropTempView(view)
         done = t
@@ -259,7 +255,7 @@ def run_rank(
             on_iteration(t, state)
         if need_stats:
             row = seen.get
-            st = IterationStats(t, float(row["d"]), float(row["total"]), float(row["l1"]))
+            st = IterationStats(t, float(row["d"]), float(row["total"]), float(row["l1"]), float(row["most"]))
             stats.append(st)
             if tol is not None and st.l1_change < tol:
                 break

@@ -20,6 +20,7 @@ from surfrank.plans import (
     suspicion,
 )
 from surfrank.streaming import jobs as streaming_jobs
+from surfrank.streaming import rank_refresh
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "follows_rank": follow_graph.follows_rank,
@@ -80,6 +81,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rank_shift_after_events": follow_events.rank_shift_after_events,
     "follows_clean_load": follow_events.follows_clean_load,
     "stream_follow_upsert": streaming_jobs.stream_follow_upsert,
+    "stream_rank_refresh": rank_refresh.stream_rank_refresh,
     "stream_follower_counts": streaming_jobs.stream_follower_counts,
     "stream_hourly_new_follows": streaming_jobs.stream_hourly_new_follows,
     "stream_adjacency_ingest": streaming_jobs.stream_adjacency_ingest,
