@@ -305,6 +305,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    ``text`` is the remaining text; where a cut went through a character, U+FFFD stands for its rest.
+    """
     left = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
