@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surfrank.plans import (
     adjacency_job,
+    audience_reach,
+    campaign_accounts,
     commerce_graphs,
+    coordinated_followers,
+    follow_communities,
     follow_components,
+    follow_cores,
     follow_events,
     follow_graph,
+    follow_history,
     follow_suggestions,
     follow_triangles,
     legacy_adjacency,
@@ -41,12 +47,18 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "source_accounts": follow_graph.source_accounts,
     "isolated_accounts": follow_graph.isolated_accounts,
     "follow_graph_components": follow_components.follow_graph_components,
+    "follow_cores": follow_cores.follow_cores,
+    "follow_communities": follow_communities.follow_communities,
     "follow_graph_summary": follow_graph.follow_graph_summary,
     "degree_histogram": follow_graph.degree_histogram,
     "sink_edges": follow_graph.sink_edges,
     "write_rank_text": follow_graph.write_rank_text_job,
     "follow_suggestions": follow_suggestions.follow_suggestions,
     "similar_audiences": similar_audiences.similar_audiences,
+    "suggestion_backtest": follow_suggestions.suggestion_backtest,
+    "audience_reach": audience_reach.audience_reach,
+    "campaign_accounts": campaign_accounts.campaign_accounts,
+    "coordinated_followers": coordinated_followers.coordinated_followers,
     "mutual_follows": follow_triangles.mutual_follows,
     "two_hop_path_count": follow_triangles.two_hop_path_count,
     "follower_triangle_count": follow_triangles.follower_triangle_count,
@@ -77,6 +89,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rank_percentiles": run_checkpoints.rank_percentiles,
     "checkpoint_rank_quantiles": run_checkpoints.checkpoint_rank_quantiles,
     "graph_as_of": follow_events.graph_as_of,
+    "follow_history": follow_history.follow_history,
     "rank_after_events": follow_events.rank_after_events,
     "rank_shift_after_events": follow_events.rank_shift_after_events,
     "follows_clean_load": follow_events.follows_clean_load,
