@@ -10,7 +10,8 @@ does from its leftmost-smallest positions:
    strings meet at equal anchors, and each window is a suffix some bytes left of its anchor.
 2. *Reduce.* An anchor whose next bytes (a little over a quarter of the length) occur once
    lies in no repeat. Anchors with equal surroundings are merged into one tuple with a count; if the
-   count is over one, all of their windows are repeats.
+   count is over one, all of their windows are repeats. Each task merges those of its own texts
+   before the shuffle, so a line that fills many texts sends one tuple per task and anchor.
 3. *Sort.* The tuples that remain pass through Spark's external sorter, the disk-backed
    queue of this job. They come out by group and by the bytes right of the anchor, and get
    the length of the prefix that neighbours share.
@@ -114,18 +115,42 @@ def sample_anchors(data: np.ndarray, offsets: np.ndarray, length: int, values: n
     return {k: np.concatenate(v) if v else np.zeros(0, np.int64) for k, v in found.items()}
 
 
+def merge_equal(found: dict[str, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """Merge anchors with equal surroundings within one task.
+
+    Returns the first anchor of each kind, how many there are of it, and the spans (``row, start,
+    end``) of those that occur several times, joined where they touch.
+    """
+    by = np.lexsort((found["around"], found["group"]))
+    group, around = found["group"][by], found["around"][by]
+    new = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (around[1:] != around[:-1]))[: len(by)])
+    size = np.diff(np.append(new, len(by)))
+    again = np.sort(by[np.repeat(size, size) > 1])
+    row, start = found["row"][again], (found["anchor"] - found["most"])[again]
+    end = (found["anchor"] - found["least"])[again] + length
+    first = np.append(True, (row[1:] != row[:-1]) | (start[1:] > end[:-1]))[: len(again)]
+    last = np.append(first[1:], True)[: len(again)]
+    return by[new], size, {"row": row[first], "start": start[first], "end": end[last]}
+
+
 def _sample(docs: DataFrame, length: int) -> DataFrame:
+    """Merged anchors with their number ``n``, and rows with only a ``start`` and ``end`` for spans settled by that."""
+    kinds = {"anchor": pa.int64(), "least": pa.int32(), "most": pa.int32(), "group": pa.int64(), "around": pa.int64(), "n": pa.int64(), "start": pa.int64(), "end": pa.int64()}
+
+    def table(rows: pa.RecordBatch, values: dict[str, np.ndarray]) -> pa.RecordBatch:
+        row = pa.array(values["row"])
+        columns = {k: pa.array(values[k], kind) if k in values else pa.nulls(len(row), kind) for k, kind in kinds.items()}
+        return pa.RecordBatch.from_pydict({"id": rows["id"].take(row), "copy": rows["copy"].take(row)} | columns)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = byte_table(b"", ascii_lower=False)[1]
         for rows, data, offsets in text_chunks(batches, "text"):
             found = sample_anchors(data, offsets, length, values)
-            row = pa.array(found.pop("row"))
-            yield pa.RecordBatch.from_pydict(
-                {"id": rows["id"].take(row), "copy": rows["copy"].take(row)}
-                | {k: pa.array(v, pa.int32() if k in ("least", "most") else pa.int64()) for k, v in found.items()}
-            )
+            one, n, settled = merge_equal(found, length)
+            yield table(rows, {k: v[one] for k, v in found.items()} | {"n": n})
+            yield table(rows, settled)
 
-    return docs.mapInArrow(run, "id long, copy long, anchor long, least int, most int, group long, around long")
+    return docs.mapInArrow(run, "id long, copy long, anchor long, least int, most int, group long, around long, n long, start long, end long")
 
 
 def _surroundings(docs: DataFrame, tuples: DataFrame, length: int) -> DataFrame:
@@ -244,20 +269,22 @@ def _count_windows(tuples: DataFrame, length: int) -> DataFrame:
 def find_repeats(docs: DataFrame, space: Workspace, length: int) -> DataFrame:
     """``id, copy, spans``: the repeated byte ranges of each text that has any; they may overlap."""
     sample = space.save(_sample(docs, length), "sample")
-    several = sample.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
-    shared = space.save(sample.join(several, "group", "left_semi"), "shared")
+    settled = space.save(sample.where("group is null").select("id", "copy", "start", "end"), "settled")
+    anchors = sample.where("group is not null").drop("start", "end")
+    several = anchors.groupBy("group").agg(F.count("*").alias("rows")).where("rows > 1").select("group")
+    shared = space.save(anchors.join(several, "group", "left_semi"), "shared")
     space.drop("sample")
     tuples = space.save(
-        shared.groupBy("group", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "copy", "anchor", "least", "most")).alias("one")).select("group", "around", "n", "one.*"),
+        shared.groupBy("group", "around").agg(F.sum("n").alias("n"), F.min(F.struct("id", "copy", "anchor", "least", "most")).alias("one")).select("group", "around", "n", "one.*"),
         "tuples",
     )
-    copies = shared.join(tuples.where("n > 1").select("group", "around"), ["group", "around"], "left_semi").select(
+    copies = shared.where("n = 1").join(tuples.where("n > 1").select("group", "around"), ["group", "around"], "left_semi").select(
         "id", "copy", (F.col("anchor") - F.col("most")).alias("start"), (F.col("anchor") - F.col("least") + length).alias("end")
     )
     sizes = tuples.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     open_tuples = space.save(_surroundings(docs, tuples.drop("around").join(sizes.select("group"), "group", "left_semi"), length), "open")
     large = sizes.where(F.col("size") > GROUP_ROWS).select("group")
-    spans = copies.union(_induce(open_tuples.join(large, "group", "left_anti"), length)).union(
+    spans = copies.union(settled).union(_induce(open_tuples.join(large, "group", "left_anti"), length)).union(
         _count_windows(open_tuples.join(large, "group", "left_semi"), length)
     )
     return space.save(spans.groupBy("id", "copy").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
