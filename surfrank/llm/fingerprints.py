@@ -1,8 +1,10 @@
 """Fingerprints of document versions: invertible Bloom lookup sketches of their paragraphs.
 
-A text is cut into paragraphs at line breaks and, as many texts have few of them, also after
-words whose hash falls in a fixed eighth of the range; so an edit changes the paragraphs it
-touches and no others. Each paragraph's digest is added to three cells of a small table of
+A text is cut into paragraphs at line breaks and, as many texts have few of them, also between
+words whose common hash falls in a fixed part of the range; so an edit changes the paragraphs
+it touches and no others. Where no such place comes, as in texts that repeat one word, a cut
+is made after some words all the same. The first words of a text are cut more finely, so that
+short texts have several paragraphs too. Each paragraph's digest is added to three cells of a small table of
 counts and sums. Subtracting one version's table from another's cancels what they share, and
 *peeling* reads the digests of the rest off the cells that hold just one. If too many differ
 for a table, both versions are sketched again four times larger, until peeling succeeds.
@@ -26,7 +28,11 @@ from surfrank.llm.text_scan import byte_table, mix, span_hashes, text_bytes, tex
 
 CELLS = 12
 TABLES = 3
-ONE_IN = 8
+#: One in so many places between words ends a paragraph, and none is longer than so many words: the
+#: first figures hold for the first 8 words of a text, the next for those up to the 32nd, the last for the rest.
+OPENINGS = 8, 32
+ONE_IN = 1, 3, 8
+LONGEST = 1, 4, 16
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _CHECK = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -38,8 +44,13 @@ def paragraph_digests(data: np.ndarray, offsets: np.ndarray) -> Digests:
     inside, values = byte_table(WHITE_SPACE, ascii_lower=False)
     starts, ends, row = words(data, offsets, inside)
     lines = np.append(0, np.cumsum(data == 10))
-    closes = span_hashes(data, starts, ends, values) % np.uint64(ONE_IN) == 0
-    closes[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
+    number = np.arange(len(row))
+    part = np.searchsorted(OPENINGS, number - np.searchsorted(row, row), "right")
+    hashes = span_hashes(data, starts, ends, values)
+    closes = mix(hashes + np.roll(hashes, -1) * _CHECK) % np.array(ONE_IN, np.uint64)[part] == 0
+    closes[:-1] |= (lines[starts[1:]] > lines[ends[:-1]]) | (row[1:] > row[:-1])
+    opens = np.append(True, closes[:-1])[: len(row)]
+    closes |= (number - np.maximum.accumulate(np.where(opens, number, 0)) + 1) % np.array(LONGEST)[part] == 0
     # Paragraphs cover the text without gaps, white space included.
     inner = starts[1:][closes[:-1] & (row[1:] == row[:-1])]
     first = np.sort(np.append(inner, offsets[:-1][np.diff(offsets) > 0]))

@@ -229,6 +229,15 @@ def test_fingerprints_recover_what_differs(docs):
         assert r["gone_other"] <= 1 and 1 <= r["new_other"] <= 3
 
 
+def test_short_and_monotonous_texts_resemble_their_edits(spark):
+    names = "amber birch cedar delta ember fjord grove heath inlet jetty knoll larch maple north ocean prairie quartz".split()
+    texts = [" ".join(names[i:] + names[:i]) for i in range(len(names))] + ["again " * n for n in (14, 40, 3000)]
+    rows = [(t, t[: len(t) - len(t) // 3] + "0 1 2 3 4 5 6 7 8 9 " * 99, "elsewhere " + t) for t in texts]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, cut string, moved string")
+    for r in fingerprints.compare_versions(docs, "doc_id", "text", ["cut", "moved"]).collect():
+        assert r["near_cut"] > 0 and r["near_moved"] > 0 and r["near_cut"] < 1
+
+
 def test_archives_round_trip_from_small_ranges(spark, scratch):
     noise = "".join(chr(32 + random.Random(8).randrange(90)) for _ in range(300)) * 9
     pages = [(1, "http://a", noise), (2, None, noise), (3, "http://c", None), (4, "d", "short"), (5, "e", "short"), (6, "f", noise + "é\x1f\x8b\x08")]
