@@ -264,6 +264,22 @@ def run_rank(
     return RankResult(state.select("id", "rank"), done, stats, g.n)
 
 
+def step_runs(g: RankGraph, states: DataFrame, alphas: DataFrame) -> DataFrame:
+    """One step of several runs at once, which reads the edges once for all of them.
+
+    ``states`` has a row ``run, id, rank`` for every vertex of every run, ``alphas`` one row
+    ``run, alpha`` for each run; the result is like ``states``. Walks begin anew at all
+    vertices alike. Only the dangling mass, a row for each run, is broadcast.
+    """
+    at = states.join(g.vertices.select("id", "dangling"), "id")
+    lost = at.groupBy("run").agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("mass")).join(alphas, "run")
+    sent = at.join(g.edges, F.col("id") == F.col("src")).select("run", F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("part"), F.lit(False).alias("vertex"))
+    own = states.select("run", "id", F.lit(0.0).alias("part"), F.lit(True).alias("vertex"))
+    inflow = sent.union(own).groupBy("run", "id").agg(F.sum("part").alias("inflow"), F.max("vertex").alias("vertex")).where("vertex")
+    rank = F.col("alpha") / g.n + (1 - F.col("alpha")) * (F.col("inflow") + F.col("mass") / g.n)
+    return inflow.join(F.broadcast(lost), "run").select("run", "id", rank.alias("rank"))
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,

@@ -10,14 +10,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surfrank.operators import graph as G
 from surfrank.operators.ordering import running_totals
-from surfrank.operators.rank import run_rank
+from surfrank.operators.rank import step_runs
 from surfrank.plans.follow_graph import account_vertices, follow_edges, follow_rank_graph
-from surfrank.session import path_exists, work_dir
+from surfrank.session import materialize, path_exists, work_dir
 from surfrank.sources import tables
 
 log = logging.getLogger(__name__)
@@ -100,71 +100,81 @@ def lookup_ranks(spark: SparkSession, base: str, ids: DataFrame | list[int] | No
     return found.select("run_id", "vertex_id", "iteration", "rank")
 
 
+def _saved_ranks(spark: SparkSession, folder: str, at: dict[str, int]) -> DataFrame:
+    """``run, id, rank`` of each run at the iteration given for it; only such folders are listed."""
+    paths = [f"{folder}/run_id=*/iteration={i}" for i in sorted(set(at.values()))]
+    saved = spark.read.schema("vertex_id BIGINT, rank DOUBLE, run_id STRING, iteration INT").option("basePath", folder).parquet(*paths)
+    return saved.where(_iteration_of(at, "run_id") == F.col("iteration")).select(F.col("run_id").alias("run"), F.col("vertex_id").alias("id"), "rank")
+
+
+def _iteration_of(at: dict[str, int], column: str) -> Column:
+    return F.create_map(*(F.lit(x) for pair in at.items() for x in pair))[F.col(column)]
+
+
 def checkpoint_restart(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Finish every run from its last committed checkpoint on the follow graph.
 
     For each run: ``T`` planned iterations, teleport ``alpha``, last commit ``c``. Ranks
     start from the run's checkpoint at ``c`` (accounts only, others 0) or uniformly when
-    nothing was committed; ``T - c`` steps follow. Every new iteration is saved under
+    nothing was committed; ``T - c`` steps follow. All runs take their steps together, so the
+    edges are read once per step whatever the number of runs. Every new iteration is saved under
     ``out/rank_checkpoints`` and only then logged ``committed`` under ``out/rank_runs``. A
     call with the same ``out`` reads that log and goes on from the last iteration it names.
-    The follow graph is prepared once and shared by all runs.
+    Log lines that name no run are ignored.
     """
     target = out or work_dir(spark, "restart")
-    own_log = path_exists(spark, f"{target}/rank_runs")
-    done = {} if not own_log else {
+    folder, empty = f"{target}/rank_checkpoints", "run_id STRING, vertex_id BIGINT, iteration INT, rank DOUBLE"
+    resumed = {} if not path_exists(spark, f"{target}/rank_runs") else {
         r.run_id: r.c for r in spark.read.parquet(f"{target}/rank_runs").groupBy("run_id").agg(F.max("iteration").alias("c")).collect()
     }
     runs = (
         tables.rank_runs(spark, base)
+        .where("run_id is not null")
         .groupBy("run_id")
         .agg(F.max("iterations_planned").alias("planned"), F.max("alpha").alias("alpha"))
         .join(last_committed(spark, base), "run_id", "left")
         .select("run_id", "planned", "alpha", F.coalesce("c", F.lit(0)).alias("c"))
-        .orderBy("run_id")
         .collect()
     )
-    rows = checkpoint_rows(spark, base)
+    resumed = {r.run_id: resumed[r.run_id] for r in runs if resumed.get(r.run_id, 0) > r.c}
+    done = {r.run_id: r.c for r in runs} | resumed
+    planned = {r.run_id: r.planned for r in runs}
     g = follow_rank_graph(spark, base, job="restart")
-    results = []
-    for run in runs:
-        run_id, planned, alpha, c = run["run_id"], int(run["planned"]), float(run["alpha"]), int(run["c"])
-        start = None
-        if done.get(run_id, 0) > c:
-            c = int(done[run_id])
-            saved = spark.read.parquet(f"{target}/rank_checkpoints/run_id={run_id}/iteration={c}")
-            start = saved.select(F.col("vertex_id").alias("id"), "rank")
-        elif c > 0:
-            start = rows.where((F.col("run_id") == run_id) & (F.col("iteration") == c)).select(
-                F.col("vertex_id").alias("id"), "rank"
-            )
-
-        def save(t: int, state: DataFrame, run_id=run_id, c=c, planned=planned, alpha=alpha) -> None:
-            it = c + t
-            state.select(F.col("id").alias("vertex_id"), "rank").write.mode("overwrite").parquet(f"{target}/rank_checkpoints/run_id={run_id}/iteration={it}")
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            spark.createDataFrame(
-                [(run_id, it, "committed", now, planned, alpha)],
-                "run_id STRING, iteration INT, state STRING, logged_at TIMESTAMP, iterations_planned INT, alpha DOUBLE",
-            ).write.mode("append").parquet(f"{target}/rank_runs")
-            log.info("run %s: iteration %d committed", run_id, it)
-
-        ranks = run_rank(g, iterations=max(planned - c, 0), alpha=alpha, start=start, on_iteration=save).ranks
-        results.append(
-            ranks.select(
-                F.lit(run_id).alias("run_id"),
-                F.col("id").alias("vertex_id"),
-                F.lit(planned).cast("int").alias("iteration"),
-                "rank",
-            )
-        )
+    if not runs or not g.n:
+        g.release()
+        return spark.createDataFrame([], empty)
+
+    known = checkpoint_rows(spark, base).where("iteration > 0").where(_iteration_of(done, "run_id") == F.col("iteration"))
+    known = known.where(~F.col("run_id").isin(list(resumed))).select(F.col("run_id").alias("run"), F.col("vertex_id").alias("id"), "rank")
+    if resumed:
+        known = known.union(_saved_ranks(spark, folder, resumed))
+    uniform = F.when(_iteration_of(done, "run") == 0, F.lit(1.0 / g.n)).otherwise(0.0)
+    places = g.vertices.select(F.explode(F.array(*map(F.lit, done))).alias("run"), "id")
+    start = materialize(places.join(known, ["run", "id"], "left").select("run", "id", F.coalesce("rank", uniform).alias("rank")), "restart")
+
+    alphas = spark.createDataFrame([(r.run_id, r.alpha) for r in runs], "run STRING, alpha DOUBLE")
+    state = start
+    while running := [r for r in runs if done[r.run_id] < r.planned]:
+        at = {r.run_id: done[r.run_id] + 1 for r in running}
+        ranks = step_runs(g, state.where(F.col("run").isin(list(at))), alphas)
+        saved = ranks.select(F.col("id").alias("vertex_id"), "rank", F.col("run").alias("run_id"), _iteration_of(at, "run").alias("iteration"))
+        saved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "iteration").parquet(folder)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        spark.createDataFrame(
+            [(r.run_id, at[r.run_id], "committed", now, r.planned, r.alpha) for r in running],
+            "run_id STRING, iteration INT, state STRING, logged_at TIMESTAMP, iterations_planned INT, alpha DOUBLE",
+        ).coalesce(1).write.mode("append").parquet(f"{target}/rank_runs")
+        log.info("committed iterations: %s", at)
+        done |= at
+        state = _saved_ranks(spark, folder, at)
     g.release()
-    if not results:
-        return spark.createDataFrame([], "run_id STRING, vertex_id BIGINT, iteration INT, rank DOUBLE")
-    out_df = results[0]
-    for r in results[1:]:
-        out_df = out_df.unionByName(r)
-    return out_df
+
+    finished = {r.run_id: r.planned for r in runs if r.planned > r.c and r.run_id not in resumed}
+    finished |= {k: done[k] for k in resumed}
+    ranks = start.where(~F.col("run").isin(list(finished)))
+    if finished:
+        ranks = ranks.union(_saved_ranks(spark, folder, finished))
+    return ranks.select(F.col("run").alias("run_id"), F.col("id").alias("vertex_id"), _iteration_of(planned, "run").alias("iteration"), "rank")
 
 
 QUANTILES = (0.5, 0.9, 0.99)

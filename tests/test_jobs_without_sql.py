@@ -166,6 +166,33 @@ def test_checkpoint_restart_finishes_runs(spark, base, scratch):
     assert saved == logged > 0
 
 
+def test_joint_restarts_equal_single_runs_and_continue(spark, base, scratch):
+    out, half = os.path.join(scratch, "whole"), os.path.join(scratch, "half")
+    got = {(r["run_id"], r["vertex_id"]): r["rank"] for r in RC.checkpoint_restart(spark, base, out).collect()}
+    last = {r["run_id"]: r["c"] for r in RC.last_committed(spark, base).collect()}
+    g = FG.follow_rank_graph(spark, base)
+    runs = tables.rank_runs(spark, base).groupBy("run_id").agg(F.max("iterations_planned").alias("t"), F.max("alpha").alias("alpha")).collect()
+    for run in runs:
+        c = last.get(run["run_id"], 0)
+        rows = RC.checkpoint_rows(spark, base).where((F.col("run_id") == run["run_id"]) & (F.col("iteration") == c))
+        start = rows.select(F.col("vertex_id").alias("id"), "rank") if c else None
+        single = _map(run_rank(g, iterations=max(run["t"] - c, 0), alpha=run["alpha"], start=start).ranks, "id", "rank")
+        assert single == pytest.approx({v: r for (k, v), r in got.items() if k == run["run_id"]}, rel=1e-9)
+    g.release()
+    # A call that was stopped after a few iterations: a folder with only these, and a partial one that was not logged.
+    log = spark.read.parquet(f"{out}/rank_runs")
+    first = log.groupBy("run_id").agg((F.min("iteration") + 1).alias("until"))
+    log.join(first, "run_id").where("iteration <= until").drop("until").write.parquet(f"{half}/rank_runs")
+    saved = spark.read.parquet(f"{out}/rank_checkpoints").join(first, "run_id").where("iteration <= until or iteration = until + 1 and vertex_id % 2 = 0")
+    saved.drop("until").write.partitionBy("run_id", "iteration").parquet(f"{half}/rank_checkpoints")
+    again = {(r["run_id"], r["vertex_id"]): r["rank"] for r in RC.checkpoint_restart(spark, base, half).collect()}
+    assert again == pytest.approx(got, rel=1e-9)
+    assert spark.read.parquet(f"{half}/rank_runs").count() == log.count()
+    # With everything done, a further call only reads.
+    assert RC.checkpoint_restart(spark, base, half).count() == len(got)
+    assert spark.read.parquet(f"{half}/rank_runs").count() == log.count()
+
+
 def test_checkpoint_rank_quantiles_match_exact_positions(spark, base):
     import math
 
