@@ -11,7 +11,7 @@ from surfrank.operators.communities import find_communities
 from surfrank.operators.cores import core_numbers
 from surfrank.plans.audience_reach import reach
 from surfrank.plans.campaign_accounts import widest_cover
-from surfrank.plans.coordinated_followers import act_together
+from surfrank.plans.coordinated_followers import _meet_in_crowds, act_together
 from surfrank.plans.follow_history import FollowHistory
 from surfrank.plans.follow_suggestions import backtest
 
@@ -66,7 +66,7 @@ def test_history_in_batches_equals_one_batch(spark, scratch):
 
 
 @pytest.mark.parametrize("min_common", [1, 3])
-def test_acting_together_equals_brute_force(spark, follows, min_common):
+def test_acting_together_equals_brute_force(spark, follows, min_common, crowd=1000):
     pick = random.Random(2)
     acts = [(a, b, DAY + timedelta(hours=12 * pick.randrange(40))) for a, b in follows for _ in range(pick.choice([1, 1, 2]))]
     times = defaultdict(lambda: defaultdict(set))
@@ -78,10 +78,23 @@ def test_acting_together_equals_brute_force(spark, follows, min_common):
             common[a, b] += any(abs(s - t) <= timedelta(hours=24) for s in near[a] for t in near[b])
     want = {(a, b, n) for (a, b), n in common.items() if n >= min_common}
     rows = spark.createDataFrame(acts + acts[:9] + [(1, 1, DAY), (2, 0, None)], "id long, target long, at timestamp")
-    got = act_together(spark, rows, min_common=min_common, rows_per_share=100).collect()
+    got = act_together(spark, rows, min_common=min_common, rows_per_share=100, crowd=crowd).collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+@pytest.mark.parametrize("min_common", [1, 2, 3])
+def test_acting_together_in_crowds_equals_brute_force(spark, follows, min_common):
+    test_acting_together_equals_brute_force(spark, follows, min_common, crowd=8)
+
+
+def test_chance_meetings_in_crowds_make_no_pairs(spark):
+    """Ids 1 and 2 meet on three crowded targets, each other two on one or two at most."""
+    hour = 3_600_000_000
+    acts = [(1, 0, 0), (1, 1, 900), (1, 2, 1800), (2, 0, 20), (2, 1, 880), (2, 2, 1824), (3, 0, 5), (3, 1, 890), (3, 2, 5000), (4, 0, 10)]
+    rows = spark.createDataFrame([(a, number, at * hour) for a, number, at in acts], "id long, number int, at long")
+    assert [tuple(r) for r in _meet_in_crowds(rows, 24 * hour, 3, 100).collect()] == [(1, 2)]
+
+
 def test_cores_equal_peeling(spark, follows):
     links = {(min(p), max(p)) for p in follows} | {(200, 201)}
     near = defaultdict(set)
