@@ -14,6 +14,7 @@ from surfrank.plans.campaign_accounts import widest_cover
 from surfrank.plans.coordinated_followers import _meet_in_crowds, act_together
 from surfrank.plans.follow_history import FollowHistory
 from surfrank.plans.follow_suggestions import backtest
+from surfrank.session import Workspace
 
 DAY = datetime(2026, 1, 1)
 
@@ -114,6 +115,23 @@ def test_cores_equal_peeling(spark, follows):
     assert core_numbers(spark, spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_cores_recount_only_vertices_that_lack_support(spark, monkeypatch, few):
+    """On a path, bounds fall from both ends inwards, two at a time."""
+    counted, save = [], Workspace.save
+
+    def watch(self, df, name):
+        saved = save(self, df, name)
+        if name.startswith("lower"):
+            counted.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Workspace, "save", watch)
+    got = core_numbers(spark, spark.createDataFrame([(i, i + 1) for i in range(7)], "a long, b long"), few)
+    assert {r.id: r.core for r in got.collect()} == dict.fromkeys(range(8), 1)
+    assert counted == [8, 2, 2]
+
+
 def test_reach_takes_the_vertex_itself_off(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 2)], "src long, dst long")
     got = {tuple(r) for r in reach(spark, edges, spark.range(1, 6)).collect()}
