@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surfrank.operators.events import action_rows
-from surfrank.operators.paths import ROWS_PER_SHARE, best_of_each, join_through
+from surfrank.operators.overlaps import most_shared, numbered
+from surfrank.operators.paths import ROWS_PER_SHARE
 from surfrank.operators.triangles import simple_edges
 from surfrank.plans.follow_graph import account_vertices, follow_pairs
 from surfrank.session import Workspace
@@ -17,23 +18,19 @@ def suggest(edges: DataFrame, accounts: DataFrame, count: int = 10, rows_per_sha
     """``account_id, place, suggested_id, via`` for up to ``count`` suggestions per account.
 
     ``edges`` are distinct ``src, dst`` pairs without self-follows, ``accounts`` has a column
-    ``id``. ``via`` counts the followed ids that follow the suggested account. Existing follows
-    enter the count as marked pairs, which spares a join of all candidates with the edges.
+    ``id``. ``via`` counts the followed ids that follow the suggested account. Accounts are
+    numbered by id, so that each followed id can send its own follows on as a short list.
     """
-    known = lambda column: accounts.select(F.col("id").alias(column))
-    followed = edges.select(F.col("src").alias("account_id"), F.col("dst").alias("middle")).join(known("account_id"), "account_id", "left_semi")
-    onward = edges.select(F.col("src").alias("middle"), F.col("dst").alias("suggested_id")).join(known("suggested_id"), "suggested_id", "left_semi")
-    paths = join_through(followed, onward, ["middle"], rows_per_share).where("account_id != suggested_id")
-    already = edges.select(F.col("src").alias("account_id"), F.col("dst").alias("suggested_id"), F.lit(True).alias("follows"))
-    candidates = (
-        paths.select("account_id", "suggested_id", F.lit(False).alias("follows"))
-        .union(already)
-        .groupBy("account_id", "suggested_id")
-        .agg(F.count(F.lit(1)).alias("via"), F.max("follows").alias("follows"))
-        .where("not follows")
-    )
-    best = best_of_each(candidates, "account_id", [F.desc("via"), F.asc("suggested_id")], count)
-    return best.select("account_id", "place", "suggested_id", "via")
+    space = Workspace(edges.sparkSession, "suggest")
+    numbers = space.save(numbered(accounts.select("id").distinct(), ["id"]), "numbers")
+    number = lambda column, name: numbers.select(F.col("id").alias(column), F.col("number").alias(name))
+    owners = edges.join(number("src", "owner"), "src").select("owner", F.col("dst").alias("key"))
+    onward = edges.join(number("dst", "other"), "dst").groupBy(F.col("src").alias("key")).agg(F.collect_list("other").alias("others"))
+    lists = space.save(onward, "lists")
+    known = lists.join(number("key", "owner"), "key")
+    best = most_shared(owners, lists, count, known=known, rows_per_share=rows_per_share)
+    named = best.join(number("account_id", "owner"), "owner").join(number("suggested_id", "other"), "other")
+    return named.select("account_id", "place", "suggested_id", F.col("common").alias("via"))
 
 
 def follow_suggestions(spark: SparkSession, base: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Suggestions and similar audiences on a made-up graph with one celebrity, against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from surfrank.operators import overlaps
 from surfrank.operators.paths import join_through
 from surfrank.plans.follow_suggestions import suggest
 from surfrank.plans.similar_audiences import most_similar
@@ -33,6 +35,21 @@ def test_suggestions_equal_brute_force_with_a_split_celebrity(spark, follows):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_candidates_are_not_shuffled_one_by_one(spark, follows):
+    edges = spark.createDataFrame(sorted(follows), "src long, dst long")
+    plan = suggest(edges, spark.range(120))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(account_id#\w+, suggested_id#", plan)
+
+
+def test_owners_with_many_lists_are_dealt_over_tasks(spark, follows, monkeypatch):
+    monkeypatch.setattr(overlaps, "LIST", 7)
+    monkeypatch.setattr(overlaps, "LISTS_PER_OWNER", 2)
+    edges = spark.createDataFrame(sorted(follows), "src long, dst long")
+    want = Counter((a, d) for a, b in follows for c, d in follows if b == c and a != d and (a, d) not in follows and max(a, d) < 120)
+    got = suggest(edges, spark.range(120), count=1000)
+    assert {(r.account_id, r.suggested_id): r.via for r in got.collect()} == {p: n for p, n in want.items()}
+
+
 def test_a_common_value_is_dealt_over_shares(spark):
     left = spark.range(1000).selectExpr("id as a", "if(id < 900, 0, id) as k")
     right = spark.range(100).selectExpr("id as b", "if(id < 90, 0, id + 900) as k")
