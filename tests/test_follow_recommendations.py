@@ -47,7 +47,7 @@ def test_owners_with_many_lists_are_dealt_over_tasks(spark, follows, monkeypatch
     edges = spark.createDataFrame(sorted(follows), "src long, dst long")
     want = Counter((a, d) for a, b in follows for c, d in follows if b == c and a != d and (a, d) not in follows and max(a, d) < 120)
     got = suggest(edges, spark.range(120), count=1000)
-    assert {(r.account_id, r.suggested_id): r.via for r in got.collect()} == {p: n for p, n in want.items()}
+    assert {(r.account_id, r.suggested_id): r.via for r in got.collect()} == dict(want)
 
 
 def test_a_common_value_is_dealt_over_shares(spark):
@@ -70,6 +70,14 @@ def test_similar_sets_equal_brute_force(spark, follows):
     assert sorted(tuple(r) for r in most_similar(spark, members, rows_per_share=100).collect()) == sorted(want)
 
 
+def test_sets_with_many_members_are_dealt_over_tasks(spark, follows, monkeypatch):
+    monkeypatch.setattr(overlaps, "LIST", 3)
+    monkeypatch.setattr(overlaps, "LISTS_PER_OWNER", 10)
+    members = spark.createDataFrame([(b, a) for a, b in sorted(follows)], "id long, member long")
+    want = Counter((b, d) for a, b in follows for c, d in follows if a == c and b != d)
+    assert {(r.id, r.other_id): r.common for r in most_similar(spark, members, count=1000).collect()} == dict(want)
+
+
 def test_no_sets_and_no_edges(spark):
     assert most_similar(spark, spark.createDataFrame([], "id long, member long")).count() == 0
     assert suggest(spark.createDataFrame([], "src long, dst long"), spark.range(3)).count() == 0
