@@ -14,7 +14,8 @@ agree in a register with a probability close to their Jaccard similarity.
    the similarity by maximum likelihood; pairs more than six standard errors below the
    threshold go, and the others are confirmed on their full sets.
 4. Connected components of these links settle most buckets. Where members lie in several
-   components, a link between two of them may remain. Each is known by the shingles that it
+   components, a link between two of them may remain. A bucket of up to ``FEW`` members is
+   compared pair by pair. In a larger one, each member is known by the shingles that it
    lost and gained in comparison with the head. Pairs without a common gain differ by at
    least all they gained and the difference of what they lost, so kinds of members are
    compared by these numbers alone. Others meet at their rarest common gain: the gains before
@@ -43,6 +44,8 @@ REGISTERS = 128
 BAND = 4
 SCALE = np.log(1.02)
 HIGHEST = 4000
+#: Members of a bucket that are all compared with each other, if the head leaves links open.
+FEW = 16
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -216,13 +219,20 @@ def near_duplicates(
     compared = compare(heads_only, max(0.0, 2 * percent / 100 - 1), "heads")
     first = compared.where("linked").select("a", "b")
     found = connected_components(spark, first)
-    members = buckets.select("head", "id").distinct().join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    located = space.save(buckets.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "located")
+    unsettled = located.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    small = located.where("id != head").join(unsettled.where(F.col("n") <= FEW), "bucket", "left_semi")
+    direct = small.select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a")).join(
+        small.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b")), "bucket"
+    ).where("a < b and of_a != of_b").select("a", "b")
+    buckets = space.save(located.join(unsettled.where(F.col("n") > FEW), "bucket", "left_semi"), "large")
+    members = buckets.select("head", "id", "component").distinct()
     home = members.where("id = head").select("head", F.col("component").alias("home"))
     open_heads = members.join(home, "head").where("component != home").select("head", "home").distinct()
     known = lambda rows: rows.select(F.col("a").alias("head"), F.col("b").alias("id"), "linked", "lost", "gained", "size")
     mixed = space.save(members.where("id != head").join(open_heads, "head").join(known(compared), ["head", "id"], "left"), "mixed")
     # Members far from the head were not compared with it in full. That is made up for where their bucket holds others to link with.
-    placed = buckets.join(mixed.select("head", "id", "component", "linked", "size"), ["head", "id"]).where("linked is not true")
+    placed = buckets.drop("component").join(mixed.select("head", "id", "component", "linked", "size"), ["head", "id"]).where("linked is not true")
     several = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     distant = placed.where("size is null").join(several, "bucket").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     distant = mixed.select("head", "id", "component", "home").join(known(compare(distant, 0.0, "distant")), ["head", "id"])
@@ -245,7 +255,7 @@ def near_duplicates(
         .where(once)
     )
     # A gain in common: members meet at the rarest one. All gains before it are differences, which limits its place.
-    gains = changed.select(*numbers.columns, F.explode("gained").alias("gain"))
+    gains = space.save(changed.select(*numbers.columns, F.explode("gained").alias("gain")), "gains")
     # Gains found in one component only cannot be common to a pair that matters, so they count as differences.
     often = gains.groupBy("head", "gain").agg(F.count("*").alias("often"), F.min("component").alias("least"), F.max("component").alias("most"))
     often = often.where("least != most").select("head", "gain", "often")
@@ -256,7 +266,7 @@ def near_duplicates(
     beyond = "abs((new_x - before_x) - (new_y - before_y)) + abs(lost_x - lost_y)"
     by_gain = side(places.where(stray), "x").join(side(places, "y"), ["head", "gain"]).where(once).where(linkable(f"before_x + before_y + {beyond}"))
     pair = [F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")]
-    rest = by_size.select(*pair).union(by_gain.select(*pair)).distinct()
+    rest = direct.union(by_size.select(*pair)).union(by_gain.select(*pair)).distinct()
     second = compare(rest, percent / 100, "rest").where("linked").select("a", "b")
     components = connected_components(spark, first.union(second))
     joined = classes.select(*same_set, "id").join(components, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))

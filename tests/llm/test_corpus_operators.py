@@ -68,6 +68,28 @@ def test_near_duplicates_equal_brute_force(request, table, size):
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("table", ["docs", "edited"])
+def test_near_duplicates_in_large_buckets_equal_brute_force(request, monkeypatch, table):
+    monkeypatch.setattr(near_dedup, "FEW", 3)
+    test_near_duplicates_equal_brute_force(request, table, 2)
+
+
+def test_members_of_small_buckets_are_not_told_apart_by_single_shingles(spark, monkeypatch):
+    """Variants of a text that lie just below the threshold, four to a text."""
+    rows, save = {}, near_dedup.Workspace.save
+
+    def watch(self, df, name):
+        saved = save(self, df, name)
+        rows[name] = saved.count()
+        return saved
+
+    monkeypatch.setattr(near_dedup.Workspace, "save", watch)
+    texts = [_words(100 - 12 * k, 90 + g) + " " + _words(12 * k, 10 * g + k) for g in range(12) for k in range(4)]
+    near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=2).collect()
+    assert rows["rest-likely"] > 0
+    assert rows["gains"] == 0
+
+
 def test_similarity_estimate_is_close():
     pick = np.random.default_rng(3)
     a = pick.integers(0, 2**63, 900, np.uint64)
